@@ -47,3 +47,14 @@ def moment_date(text: Column) -> Column:
 def moment_reads(text: Column) -> Column:
     """TRUE when the text reads as a timestamp, FALSE when it does not, NULL for NULL."""
     return F.when(text.isNotNull(), moment_date(text).isNotNull())
+
+
+def moment_timestamp(text: Column) -> Column:
+    """The TIMESTAMP_NTZ a creation text names, or NULL when it does not read."""
+    us = F.try_to_timestamp(text, F.lit("M/d/yyyy h:mm:ss a"))
+    iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return (
+        F.when(text.rlike(US_MOMENT) & moment_date(text).isNotNull(), us)
+        .when(text.rlike(ISO_MOMENT) & moment_date(text).isNotNull(), iso)
+        .cast("timestamp_ntz")
+    )

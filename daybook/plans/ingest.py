@@ -285,6 +285,29 @@ def _land_unknown(plan: DataFrame, recs: DataFrame, landing_root: str) -> list[s
     return names
 
 
+def land_plan(plan: DataFrame, recs: DataFrame, landing_root: str) -> None:
+    """Write the records of every LANDED version into its table and arrival day.
+
+    Each table's partitions for the arrival days present are replaced (dynamic
+    overwrite); a table and day whose landed files hold no records is emptied.
+    """
+    for stem, (table, columns) in KNOWN_FILES.items():
+        landed = plan.where((F.col("status") == LANDED) & (F.col("table_name") == stem))
+        rows = typed_records(_landed_records(plan, recs, stem=stem), stem).select(
+            *[n for n, _ in columns], "ingest_date"
+        )
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+            "compression", "gzip"
+        ).partitionBy("ingest_date").parquet(table_path(landing_root, table))
+        # Days whose landed files were header-only must end up empty.
+        empty_days = landed.groupBy("ingest_date").agg(F.sum("records").alias("__n")).where("__n = 0").collect()
+        for r in empty_days:
+            rows.limit(0).drop("ingest_date").coalesce(1).write.mode("overwrite").parquet(
+                f"{table_path(landing_root, table)}/ingest_date={r['ingest_date'].isoformat()}"
+            )
+    _land_unknown(plan, recs, landing_root)
+
+
 def run_ingest(
     spark: SparkSession,
     drops: DataFrame,
@@ -311,23 +334,7 @@ def run_ingest(
     plan, recs = _read_plan(pending_versions(drops, ledger, run_date))
     plan, recs = plan.persist(), recs.persist()
     try:
-        for stem, (table, columns) in KNOWN_FILES.items():
-            landed = plan.where((F.col("status") == LANDED) & (F.col("table_name") == stem))
-            rows = typed_records(_landed_records(plan, recs, stem=stem), stem).select(
-                *[n for n, _ in columns], "ingest_date"
-            )
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-                "compression", "gzip"
-            ).partitionBy("ingest_date").parquet(table_path(landing_root, table))
-            # Days whose landed files were header-only must end up empty.
-            empty_days = (
-                landed.groupBy("ingest_date").agg(F.sum("records").alias("__n")).where("__n = 0").collect()
-            )
-            for r in empty_days:
-                rows.limit(0).drop("ingest_date").coalesce(1).write.mode("overwrite").parquet(
-                    f"{table_path(landing_root, table)}/ingest_date={r['ingest_date'].isoformat()}"
-                )
-        _land_unknown(plan, recs, landing_root)
+        land_plan(plan, recs, landing_root)
         out = ledger_rows(plan)
         summary = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
         out.coalesce(1).write.mode("append").parquet(ledger_path)

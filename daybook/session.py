@@ -28,13 +28,12 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (the session setting) or the
-    SparkContext's checkpoint directory. Raises when neither is set, because a
+    Read from ``spark.checkpoint.dir`` (set when the cluster session starts)
+    or the SparkContext's checkpoint directory. Raises when neither is set, because a
     machine-local fallback would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")

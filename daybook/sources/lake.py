@@ -64,3 +64,17 @@ class Lake:
 
     def job_cursors(self) -> DataFrame:
         return self.table(JOB_CURSORS)
+
+
+def stream_source(spark: SparkSession, path: str):
+    """A streaming reader over a table path, as (reader-configured folder, glob).
+
+    The file stream source needs a folder: a table stored as one Parquet file
+    is streamed from its folder with a file-name filter, a partitioned table
+    from its own folder.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, name
+    return path, None
