@@ -47,9 +47,15 @@ def arrival_day(modified: F.Column) -> F.Column:
 
 
 def pending_versions(drops: DataFrame, ledger: DataFrame, run_date) -> DataFrame:
-    """Candidate versions modified before ``run_date`` and not landed according to the ledger."""
+    """Candidate versions modified before ``run_date`` that the ledger does not
+    record as consumed.
+
+    A version is consumed once LANDED, or once SUPERSEDED by a later version
+    of the same path for the same day: reading a superseded version on a
+    rerun would replace the newer data it lost to.
+    """
     day = as_date(run_date)
-    landed = ledger.where(F.col("status") == LANDED).select(*VERSION)
+    landed = ledger.where(F.col("status").isin(LANDED, SUPERSEDED)).select(*VERSION)
     return (
         candidate_files(drops)
         .where(F.col("modification_time") < _midnight(day))
