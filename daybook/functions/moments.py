@@ -24,23 +24,14 @@ US_MOMENT = (
 ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    # try_to_date with a strict resolver rejects month 13 and 30 February.
-    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
-
-
 def moment_date(text: Column) -> Column:
-    """The DATE a creation text names, or NULL when it does not read."""
-    us = _ymd(
-        F.regexp_extract(text, US_MOMENT, 3),
-        F.regexp_extract(text, US_MOMENT, 1),
-        F.regexp_extract(text, US_MOMENT, 2),
-    )
-    iso = _ymd(
-        F.regexp_extract(text, ISO_MOMENT, 1),
-        F.regexp_extract(text, ISO_MOMENT, 2),
-        F.regexp_extract(text, ISO_MOMENT, 3),
-    )
+    """The DATE a creation text names, or NULL when it does not read.
+
+    A whole-text match is rewritten to ``year-month-day`` and read with a
+    strict date parser, which rejects month 13 and 30 February.
+    """
+    us = F.try_to_date(F.regexp_replace(text, US_MOMENT, "$3-$1-$2"), "yyyy-M-d")
+    iso = F.try_to_date(F.regexp_replace(text, ISO_MOMENT, "$1-$2-$3"), "yyyy-M-d")
     return F.when(text.rlike(US_MOMENT), us).when(text.rlike(ISO_MOMENT), iso)
 
 
