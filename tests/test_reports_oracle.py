@@ -8,7 +8,7 @@ import pytest
 from daybook.plans import full
 from tests.helpers import differing_cells, duckdb_result
 
-PLANS = Path(full.__file__).resolve().parent
+PLANS = Path(full.__file__).resolve().parent / "sql"
 CHANNEL_KEYS = ["year", "month", "day", "date", "channel_type"]
 PAYMENT_KEYS = ["year", "month", "day", "date", "payment_method"]
 
