@@ -25,6 +25,7 @@ from daybook.sources.inbox import (
     candidate_files,
     file_checks,
     file_records,
+    parsed_files,
     typed_records,
     with_header,
     with_text,
@@ -83,16 +84,14 @@ def csv_charset_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _checked(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-file checks and per-record rows of ``files`` (which carry content)."""
-    decoded = with_text(files)
-    recs = file_records(decoded)
-    return file_checks(decoded.drop("content", "text"), recs), recs
+def _checked(files: DataFrame) -> DataFrame:
+    """``files`` (with content) decoded, parsed and checked: one row per file."""
+    return file_checks(parsed_files(with_text(files)))
 
 
 def csv_file_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate file: record counts, malformed records and validity."""
-    files, _ = _checked(candidate_files(Lake(spark, root).csv_drops()))
+    files = _checked(candidate_files(Lake(spark, root).csv_drops()))
     return files.select(
         "drop_id", "table_name", "charset", "records", "long_rows", "short_rows", "bad_value_rows", "valid"
     )
@@ -122,8 +121,7 @@ def csv_header_audit(spark: SparkSession, root: str) -> DataFrame:
 def parse_table(spark: SparkSession, root: str, stem: str) -> DataFrame:
     """Typed records of every valid inbox ``<stem>.csv`` version."""
     files = candidate_files(Lake(spark, root).csv_drops()).where(F.col("table_name") == stem)
-    checks, recs = _checked(files)
-    valid = recs.join(checks.where(F.col("valid")).select("drop_id"), "drop_id", "left_semi")
+    valid = file_records(_checked(files).where(F.col("valid")))
     return typed_records(valid, stem).select("drop_id", "record_no", *[n for n, _ in KNOWN_FILES[stem][1]])
 
 
@@ -199,8 +197,8 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
 def csv_parse_unknown_tables(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Cells of pending valid inbox files of unknown tables, with inferred types."""
     lake = Lake(spark, root)
-    plan, recs = _read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date))
-    return unknown_table_cells(_landed_records(plan, recs, unknown=True)).select(
+    plan = _read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date))
+    return unknown_table_cells(_landed_records(plan, unknown=True)).select(
         "drop_id", "table_name", "ingest_date", "record_no", "column_no", "column_name", "column_type", "value"
     )
 
@@ -208,26 +206,26 @@ def csv_parse_unknown_tables(spark: SparkSession, root: str, run_date=DEFAULT_RU
 # ---------------------------------------------------------------- the run
 
 
-def _read_plan(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each pending version's outcome (without content), and the records of
-    the versions that are read."""
+def _read_plan(pending: DataFrame) -> DataFrame:
+    """Each pending version's outcome, one row per version; versions that are
+    read also carry their parsed ``header`` and ``rows``."""
     latest = pending.groupBy("path", "ingest_date").agg(F.max("modification_time").alias("__latest"))
     flagged = pending.join(latest, ["path", "ingest_date"]).withColumn(
         "__read", F.col("modification_time") == F.col("__latest")
     ).drop("__latest")
-    checks, recs = _checked(flagged.where("__read").drop("__read"))
-    read = checks.withColumn("status", F.when(F.col("valid"), F.lit(LANDED)).otherwise(F.lit(FAILED)))
+    read = _checked(flagged.where("__read").drop("__read"))
+    read = read.withColumn("status", F.when(F.col("valid"), F.lit(LANDED)).otherwise(F.lit(FAILED)))
     skipped = flagged.where(~F.col("__read")).drop("__read", "content").withColumn("status", F.lit(SUPERSEDED))
-    return read.unionByName(skipped, allowMissingColumns=True), recs
+    return read.unionByName(skipped, allowMissingColumns=True)
 
 
-def _landed_records(plan: DataFrame, recs: DataFrame, unknown: bool = False, stem: str | None = None) -> DataFrame:
+def _landed_records(plan: DataFrame, unknown: bool = False, stem: str | None = None) -> DataFrame:
     files = plan.where(F.col("status") == LANDED)
     if unknown:
         files = files.where(~F.col("table_name").isin(*KNOWN_FILES))
     if stem is not None:
         files = files.where(F.col("table_name") == stem)
-    return recs.join(files.select("drop_id"), "drop_id", "left_semi")
+    return file_records(files)
 
 
 def ledger_rows(plan: DataFrame) -> DataFrame:
@@ -247,8 +245,7 @@ def ledger_rows(plan: DataFrame) -> DataFrame:
 def ingest_csvs(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Ledger rows a landing run on ``run_date`` appends: one per pending version."""
     lake = Lake(spark, root)
-    plan, _ = _read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date))
-    return ledger_rows(plan)
+    return ledger_rows(_read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date)))
 
 
 def _widest(types: list[str]) -> str:
@@ -262,10 +259,10 @@ def _widest(types: list[str]) -> str:
     return "string"
 
 
-def _land_unknown(plan: DataFrame, recs: DataFrame, landing_root: str) -> list[str]:
+def _land_unknown(plan: DataFrame, landing_root: str) -> list[str]:
     """Land files of unknown tables; each table's columns take the widest type
     inferred for them across its files. Returns the table names landed."""
-    cells = unknown_table_cells(_landed_records(plan, recs, unknown=True))
+    cells = unknown_table_cells(_landed_records(plan, unknown=True))
     # The column catalogue of unknown tables is small metadata.
     catalogue = (
         cells.select("table_name", "column_name", "column_type").distinct().collect()
@@ -291,7 +288,7 @@ def _land_unknown(plan: DataFrame, recs: DataFrame, landing_root: str) -> list[s
     return names
 
 
-def land_plan(plan: DataFrame, recs: DataFrame, landing_root: str) -> None:
+def land_plan(plan: DataFrame, landing_root: str) -> None:
     """Write the records of every LANDED version into its table and arrival day.
 
     Each table's partitions for the arrival days present are replaced (dynamic
@@ -299,7 +296,7 @@ def land_plan(plan: DataFrame, recs: DataFrame, landing_root: str) -> None:
     """
     for stem, (table, columns) in KNOWN_FILES.items():
         landed = plan.where((F.col("status") == LANDED) & (F.col("table_name") == stem))
-        rows = typed_records(_landed_records(plan, recs, stem=stem), stem).select(
+        rows = typed_records(_landed_records(plan, stem=stem), stem).select(
             *[n for n, _ in columns], "ingest_date"
         )
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
@@ -311,7 +308,7 @@ def land_plan(plan: DataFrame, recs: DataFrame, landing_root: str) -> None:
             rows.limit(0).drop("ingest_date").coalesce(1).write.mode("overwrite").parquet(
                 f"{table_path(landing_root, table)}/ingest_date={r['ingest_date'].isoformat()}"
             )
-    _land_unknown(plan, recs, landing_root)
+    _land_unknown(plan, landing_root)
 
 
 def run_ingest(
@@ -337,10 +334,9 @@ def run_ingest(
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         ledger = spark.createDataFrame([], "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, status STRING")
-    plan, recs = _read_plan(pending_versions(drops, ledger, run_date))
-    plan, recs = plan.persist(), recs.persist()
+    plan = _read_plan(pending_versions(drops, ledger, run_date)).persist()
     try:
-        land_plan(plan, recs, landing_root)
+        land_plan(plan, landing_root)
         out = ledger_rows(plan)
         summary = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
         out.coalesce(1).write.mode("append").parquet(ledger_path)
@@ -348,5 +344,4 @@ def run_ingest(
         return summary
     finally:
         plan.unpersist()
-        recs.unpersist()
 

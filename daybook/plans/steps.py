@@ -19,7 +19,7 @@ from daybook.plans import ingest
 from daybook.plans.full import channel_daily_stats_full, full_channel_rows, full_payment_rows
 from daybook.plans.incremental import JOB_INPUTS, channel_daily_stats
 from daybook.plans.reports import CHANNEL_KEYS, CHANNEL_MEASURES
-from daybook.sources.inbox import candidate_files, file_records, table_name, with_text
+from daybook.sources.inbox import candidate_files, file_records, parsed_files, with_text
 from daybook.sources.lake import FIRST_COLUMN, Lake
 from daybook.sources.runlog import CHANNEL_JOB, latest_runs
 
@@ -29,7 +29,7 @@ STEP_WINDOW = ("2021-09-20", "2021-09-21")
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every inbox CSV file, as its header and field values."""
-    recs = file_records(with_text(candidate_files(Lake(spark, root).csv_drops())))
+    recs = file_records(parsed_files(with_text(candidate_files(Lake(spark, root).csv_drops()))))
     return recs.select("drop_id", "table_name", "record_no", "header", "fields")
 
 

@@ -6,9 +6,9 @@ again under the same path is a new version. Inbox folders are the first
 level under ``/lake``; files in deeper folders are not inbox files, and only
 names ending exactly in ``.csv`` are CSV files.
 
-A file is one row: it is decoded and split into records by a generator inside
-the task that read it, so the work is spread over files and a record always
-travels with its file's header. Per-file checks are a small aggregate.
+A file is one row: it is decoded, split into records and checked inside the
+task that read it, so the work is spread over files, a record always travels
+with its file's header, and no step needs a shuffle.
 """
 
 from __future__ import annotations
@@ -52,32 +52,23 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", fields(first))
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """One row per data record of each file, with its fields and checks.
+def parsed_files(files: DataFrame) -> DataFrame:
+    """One row per file with ``header`` and ``rows`` (each data record as its
+    fields), computed once per file.
 
-    ``files`` needs ``drop_id``, ``table_name`` and ``text``. The records are
-    produced by a generator, so each file's text is split once. Output keeps
-    the file columns except ``content`` and ``text`` and adds ``header``,
-    ``record_no`` (1 for the first record after the header), ``fields`` and
-    the flags ``is_long``, ``is_short`` and ``is_bad`` (a typed value that does
-    not convert).
+    ``files`` needs ``text``; ``content`` and ``text`` are dropped. The parsed
+    arrays are produced by a one-element generator, so later expressions that
+    use them many times (per record, per column) read the arrays instead of
+    re-splitting the text.
     """
     keep = [c for c in files.columns if c not in ("content", "text")]
-    exploded = with_header(files).select(
-        *keep, "header", F.posexplode(records(F.col("text"))).alias("__i", "__rec")
-    )
-    rows = exploded.where(F.col("__i") > 0).select(
-        *keep,
-        "header",
-        F.col("__i").cast("int").alias("record_no"),
-        fields(F.col("__rec")).alias("fields"),
+    first = F.regexp_extract(F.col("text"), r"^[\r\n]*+(" + RECORD_PATTERN + ")", 1)
+    parsed = F.struct(
+        fields(first).alias("header"),
+        F.transform(F.filter(records(F.col("text")), lambda r, i: i > 0), fields).alias("rows"),
     )
-    width = F.size("header")
-    return rows.select(
-        "*",
-        (F.size("fields") > width).alias("is_long"),
-        (F.size("fields") < width).alias("is_short"),
-        bad_value(F.col("fields"), F.col("table_name")).alias("is_bad"),
+    return files.select(*keep, F.explode(F.array(parsed)).alias("__parsed")).select(
+        *keep, "__parsed.header", "__parsed.rows"
     )
 
 
@@ -99,24 +90,33 @@ def bad_value(row: Column, table_col: Column) -> Column:
     return cond
 
 
-def file_checks(files: DataFrame, recs: DataFrame) -> DataFrame:
-    """Per file: records, long_rows, short_rows, bad_value_rows and valid.
+def file_checks(parsed: DataFrame) -> DataFrame:
+    """Add per-file counts to ``parsed_files`` rows: records, long_rows,
+    short_rows, bad_value_rows and valid (no long row and no bad value).
 
-    ``files`` is the file listing without content; ``recs`` its
-    ``file_records``. The per-file counts are a small aggregate (partial
-    aggregation leaves one row per file and task before the shuffle); a file
+    Counted with array functions inside each file's row: no shuffle. A file
     with a header only has 0 records and is valid.
     """
-    counts = recs.groupBy("drop_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("is_long"), 1)).alias("long_rows"),
-        F.count(F.when(F.col("is_short"), 1)).alias("short_rows"),
-        F.count(F.when(F.col("is_bad"), 1)).alias("bad_value_rows"),
+    width = F.size("header")
+    rows = F.col("rows")
+    t = F.col("table_name")
+    return (
+        parsed.withColumn("records", F.size(rows).cast("bigint"))
+        .withColumn("long_rows", F.size(F.filter(rows, lambda r: F.size(r) > width)).cast("bigint"))
+        .withColumn("short_rows", F.size(F.filter(rows, lambda r: F.size(r) < width)).cast("bigint"))
+        .withColumn("bad_value_rows", F.size(F.filter(rows, lambda r: bad_value(r, t))).cast("bigint"))
+        .withColumn("valid", (F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0))
+    )
+
+
+def file_records(parsed: DataFrame) -> DataFrame:
+    """One row per data record of ``parsed_files`` rows: the file's columns,
+    ``header``, ``record_no`` (1 for the first record after the header) and
+    ``fields``."""
+    keep = [c for c in parsed.columns if c != "rows"]
+    return parsed.select(*keep, F.posexplode("rows").alias("__i", "fields")).select(
+        *keep, (F.col("__i") + 1).cast("int").alias("record_no"), "fields"
     )
-    out = files.join(counts, "drop_id", "left")
-    for c in ("records", "long_rows", "short_rows", "bad_value_rows"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return out.withColumn("valid", (F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0))
 
 
 def typed_records(recs: DataFrame, stem: str) -> DataFrame:
@@ -129,5 +129,7 @@ def typed_records(recs: DataFrame, stem: str) -> DataFrame:
     for name, kind in columns:
         v = nullify(field_of(F.col("fields"), _position(name)))
         out.append((v if kind == "string" else v.try_cast(kind)).alias(name))
-    skip = {"drop_id", "record_no", "fields", "header", "is_long", "is_short", "is_bad"}
+    skip = {
+        "drop_id", "record_no", "fields", "header", "records", "long_rows", "short_rows", "bad_value_rows", "valid",
+    }
     return recs.select(*out, *[F.col(c) for c in recs.columns if c not in skip])

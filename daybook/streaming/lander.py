@@ -44,14 +44,12 @@ def lander_batch_writer(seed_ledger: DataFrame, appended: str, landing_root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = _ledger_state(spark, seed_ledger, appended, batch_id)
-        plan, recs = _read_plan(pending_versions(batch, ledger, OPEN_END))
-        plan, recs = plan.persist(), recs.persist()
+        plan = _read_plan(pending_versions(batch, ledger, OPEN_END)).persist()
         try:
-            land_plan(plan, recs, landing_root)
+            land_plan(plan, landing_root)
             ledger_rows(plan).coalesce(1).write.mode("overwrite").parquet(f"{appended}/batch={batch_id}")
         finally:
             plan.unpersist()
-            recs.unpersist()
 
     return handle
 
