@@ -35,6 +35,9 @@ CASES = [
     (incremental.job_run_gaps, "days_without_runs.sql", ["dag_id", "gap_start"]),
     (incremental.input_gate, "report_input_gate.sql", ["dag_id"]),
     (ingest.discover_csv, "pending_inbox_versions.sql", ["drop_id"]),
+    (incremental.channel_daily_stats_restate, "restated_channel_report.sql", ["year", "month", "day", "date", "channel_type"]),
+    (incremental.payment_daily_stats_restate, "restated_payment_report.sql", ["year", "month", "day", "date", "payment_method"]),
+    (incremental.restate_touched_days, "restated_days.sql", ["dag_id", "year", "month", "day", "date"]),
     (incremental.channel_daily_stats, "scheduled_channel_run.sql", ["year", "month", "day", "date", "channel_type"]),
     (incremental.payment_daily_stats, "scheduled_payment_run.sql", ["year", "month", "day", "date", "payment_method"]),
 ]
