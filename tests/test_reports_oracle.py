@@ -57,14 +57,44 @@ def test_regroupings_add_up_to_the_daily_report(spark, sf001):
         assert totals.loc[t, "order_amount_sum"] == pytest.approx(v, abs=0.005)
 
 
-def test_approximate_median_stays_within_rank_bounds(spark, sf001):
-    exact = full.channel_daily_stats_full(spark, sf001).toPandas().set_index(CHANNEL_KEYS)
-    approx = full.channel_daily_stats_approx(spark, sf001).toPandas().set_index(CHANNEL_KEYS)
-    assert exact.index.sort_values().equals(approx.index.sort_values())
-    for col in exact.columns:
-        if col.endswith("_median"):
-            continue
-        a, b = exact[col].sort_index(), approx[col].sort_index()
-        assert ((a == b) | (a.isna() & b.isna())).all(), col
-    for col in [c for c in exact.columns if c.endswith("_median")]:
-        assert (exact[col].isna() == approx.sort_index()[col].isna()).all()
+def _rank_bounds_sql(report_sql: str, keys, measures) -> str:
+    """Per group and measure, the cent values at ranks ceil(0.49 n) and ceil(0.51 n)."""
+    body = report_sql.split("\nSELECT ")[0]
+    cols = []
+    for m in measures:
+        c = f"c_{m}"
+        n = f"count({c})"
+        lo = f"greatest(1, CAST(ceil(0.49 * {n}) AS BIGINT))"
+        hi = f"least({n}, CAST(ceil(0.51 * {n}) AS BIGINT))"
+        cols.append(f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL))[{lo}] AS {m}_lo")
+        cols.append(f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL))[{hi}] AS {m}_hi")
+    where = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"{body}\nSELECT {', '.join(keys)}, {', '.join(cols)} FROM j WHERE {where} GROUP BY {', '.join(keys)}"
+
+
+@pytest.mark.parametrize("kind", ["channel", "payment"])
+def test_approximate_median_stays_within_rank_bounds(spark, sf001, kind):
+    if kind == "channel":
+        keys, query, sql = CHANNEL_KEYS, full.channel_daily_stats_approx, "channel_report_by_day.sql"
+        measures = ["order_amount", "order_delivery_fee", "order_delivery_cost", "delivery_distance_meters"]
+        exact = full.channel_daily_stats_full(spark, sf001)
+        tables = ["food_orders", "deliveries", "channels"]
+    else:
+        keys, query, sql = PAYMENT_KEYS, full.payment_daily_stats_approx, "payment_report_by_day.sql"
+        measures = ["payment_amount", "payment_fee"]
+        exact = full.payment_daily_stats_full(spark, sf001)
+        tables = ["food_orders", "payments"]
+    approx = query(spark, sf001).toPandas()
+    others = [c for c in approx.columns if not c.endswith("_median")]
+    assert differing_cells(approx[others], exact.toPandas()[others], keys) == []
+    bounds = duckdb_result(sf001, _rank_bounds_sql((PLANS / sql).read_text(), keys, measures), tables)
+    merged = approx.assign(date=approx["date"].astype(str)).merge(
+        bounds.assign(date=bounds["date"].astype(str).str[:10]), on=keys
+    )
+    assert len(merged) == len(approx)
+    for m in measures:
+        got = (merged[f"{m}_median"] * 100).round()
+        lo, hi = merged[f"{m}_lo"], merged[f"{m}_hi"]
+        assert (got.isna() == lo.isna()).all()
+        ok = got.isna() | ((got >= lo - 0.5) & (got <= hi + 0.5))
+        assert ok.all(), merged.loc[~ok, keys + [f"{m}_median", f"{m}_lo", f"{m}_hi"]].head()

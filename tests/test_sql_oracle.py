@@ -37,6 +37,10 @@ CASES = [
     (ingest.discover_csv, "pending_inbox_versions.sql", ["drop_id"]),
     (incremental.channel_daily_stats_restate, "restated_channel_report.sql", ["year", "month", "day", "date", "channel_type"]),
     (incremental.payment_daily_stats_restate, "restated_payment_report.sql", ["year", "month", "day", "date", "payment_method"]),
+    (incremental.channel_daily_replay, "replayed_channel_report.sql", ["year", "month", "day", "date", "channel_type"]),
+    (incremental.payment_daily_replay, "replayed_payment_report.sql", ["year", "month", "day", "date", "payment_method"]),
+    (incremental.channel_window_loss_audit, "channel_window_losses.sql", ["year", "month", "day", "date", "channel_type"]),
+    (incremental.payment_window_loss_audit, "payment_window_losses.sql", ["year", "month", "day", "date", "payment_method"]),
     (incremental.restate_touched_days, "restated_days.sql", ["dag_id", "year", "month", "day", "date"]),
     (incremental.channel_daily_stats, "scheduled_channel_run.sql", ["year", "month", "day", "date", "channel_type"]),
     (incremental.payment_daily_stats, "scheduled_payment_run.sql", ["year", "month", "day", "date", "payment_method"]),
