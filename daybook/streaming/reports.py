@@ -6,9 +6,11 @@ stream of tagged rows. Each micro-batch is handled by ``foreachBatch``:
 1. its rows are appended to a history folder, one sub-folder per batch id,
    written in overwrite mode, so replaying a batch after a restart rewrites
    the same rows instead of adding them twice;
-2. the report partitions touched by the batch (days with a joined row that
-   contains a row of this batch, or an order of a channel whose list changed)
-   are recomputed from the whole history and rewritten.
+2. the report partitions the batch touches are found from the batch's rows
+   alone: the days of its new orders, of orders sharing a key with its new
+   deliveries or payments, and of orders on a channel whose list changed;
+3. only those partitions are recomputed, from the orders of those days and
+   the deliveries or payments sharing their keys, and rewritten.
 
 Statistics are recomputed per touched day rather than merged, because exact
 medians cannot be merged. Late rows (a delivery weeks after its order, a
@@ -25,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.dimension import latest_channels
+from daybook.operators.keys import KEY, null_safe_key
 from daybook.plans.reports import (
     CHANNEL_REPORT_COLUMNS,
     PAYMENT_REPORT_COLUMNS,
     channel_rows,
     channel_stats,
+    finished_orders,
     payment_rows,
     payment_stats,
 )
@@ -86,10 +90,50 @@ def _history(spark: SparkSession, history: str, table: str, batch_id: int) -> Da
     return df.withColumn(NEW, F.col(BATCH) == batch_id)
 
 
-def _rewrite_touched(rows: DataFrame, stats, columns, report_path: str) -> None:
-    days = rows.where(F.col("w_new") > 0).select(*PARTITION_COLUMNS).distinct()
-    report = stats(rows.join(days, list(PARTITION_COLUMNS), "left_semi")).select(*columns)
+def _order_days(orders: DataFrame) -> DataFrame:
+    """Report partitions (year, month, day) of finished orders."""
+    return (
+        finished_orders(orders)
+        .select(
+            F.col("order_created_year").cast("int").alias("year"),
+            F.col("order_created_month").cast("int").alias("month"),
+            F.col("order_created_day").cast("int").alias("day"),
+        )
+        .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
+    )
+
+
+def _sharing_key(orders: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Orders whose ``key`` matches (NULL-safely) a key of ``facts``."""
+    keys = facts.select(*null_safe_key(key)).distinct()
+    return orders.select("*", *null_safe_key(key)).join(keys, list(KEY), "left_semi").drop(*KEY)
+
+
+def _rebuild(
+    orders: DataFrame, days: DataFrame, build, stats, columns, report_path: str
+) -> None:
+    """Recompute the report partitions in ``days`` and write them.
+
+    Only the orders of those days take part, with the facts that share their
+    keys, so the work per batch follows the touched days, not the history.
+    A touched partition left without rows is emptied.
+    """
+    parts = days.distinct()
+    dated = orders.withColumns(
+        {
+            "year": F.col("order_created_year").cast("int"),
+            "month": F.col("order_created_month").cast("int"),
+            "day": F.col("order_created_day").cast("int"),
+        }
+    )
+    touched_orders = dated.join(parts, list(PARTITION_COLUMNS), "left_semi").drop(*PARTITION_COLUMNS)
+    report = stats(build(touched_orders)).select(*columns)
     write_report(report, report_path)
+    # The touched partitions are few: compare them on the driver.
+    kept = {tuple(r) for r in report.select(*PARTITION_COLUMNS).distinct().collect()}
+    empty = [tuple(r) for r in parts.collect() if tuple(r) not in kept]
+    if empty:
+        write_report(report.limit(0), report_path, clear_days=empty)
 
 
 def channel_batch_writer(history: str, report_path: str):
@@ -101,13 +145,19 @@ def channel_batch_writer(history: str, report_path: str):
         o = _history(spark, history, FOOD_ORDERS, batch_id)
         d = _history(spark, history, DELIVERIES, batch_id)
         ch_all = _history(spark, history, CHANNELS, batch_id)
-        changed = ch_all.where(F.col(NEW)).select(F.col("channel_id").alias("__changed")).distinct()
-        ch = latest_channels(ch_all.drop(NEW, BATCH))
-        ch = ch.join(changed, ch["channel_id"].eqNullSafe(changed["__changed"]), "left").select(
-            *ch.columns, F.col("__changed").isNotNull().alias(NEW)
+        changed = ch_all.where(F.col(NEW)).select("channel_id").distinct()
+        new_d = d.where(F.col(NEW) & (F.col("delivery_status") == "DELIVERED"))
+        days = (
+            _order_days(o.where(F.col(NEW)))
+            .unionByName(_order_days(_sharing_key(o, new_d, "delivery_order_id")))
+            .unionByName(_order_days(o.join(changed, "channel_id", "left_semi")))
         )
-        rows = channel_rows(o, ch, d, flag=NEW)
-        _rewrite_touched(rows, channel_stats, CHANNEL_REPORT_COLUMNS, report_path)
+        ch = latest_channels(ch_all.drop(NEW, BATCH))
+
+        def build(orders: DataFrame) -> DataFrame:
+            return channel_rows(orders, ch, _sharing_key(d, orders, "delivery_order_id"))
+
+        _rebuild(o, days, build, channel_stats, CHANNEL_REPORT_COLUMNS, report_path)
 
     return handle
 
@@ -120,8 +170,15 @@ def payment_batch_writer(history: str, report_path: str):
         _append_history(batch, tables, history, batch_id)
         o = _history(spark, history, FOOD_ORDERS, batch_id)
         p = _history(spark, history, PAYMENTS, batch_id)
-        rows = payment_rows(o, p, flag=NEW)
-        _rewrite_touched(rows, payment_stats, PAYMENT_REPORT_COLUMNS, report_path)
+        new_p = p.where(F.col(NEW) & (F.col("payment_status") == "PAID"))
+        days = _order_days(o.where(F.col(NEW))).unionByName(
+            _order_days(_sharing_key(o, new_p, "payment_order_id"))
+        )
+
+        def build(orders: DataFrame) -> DataFrame:
+            return payment_rows(orders, _sharing_key(p, orders, "payment_order_id"))
+
+        _rebuild(o, days, build, payment_stats, PAYMENT_REPORT_COLUMNS, report_path)
 
     return handle
 
