@@ -18,10 +18,13 @@ from daybook.operators.dimension import latest_channels
 from daybook.plans import ingest
 from daybook.plans.full import channel_daily_stats_full, full_channel_rows, full_payment_rows
 from daybook.plans.incremental import JOB_INPUTS, channel_daily_stats
-from daybook.plans.reports import CHANNEL_KEYS, CHANNEL_MEASURES
+from daybook.plans.jobs import read_report
+from daybook.plans.reports import CHANNEL_KEYS, CHANNEL_MEASURES, CHANNEL_REPORT_COLUMNS
+from daybook.session import scratch_path
+from daybook.sources.reports import write_report
 from daybook.sources.inbox import candidate_files, file_records, parsed_files, with_text
-from daybook.sources.lake import FIRST_COLUMN, Lake
-from daybook.sources.runlog import CHANNEL_JOB, latest_runs
+from daybook.sources.lake import FIRST_COLUMN, Lake, table_path
+from daybook.sources.runlog import CHANNEL_JOB, append_cursor, latest_runs
 
 # The window the step queries read: the arrival days of one scheduled run.
 STEP_WINDOW = ("2021-09-20", "2021-09-21")
@@ -259,6 +262,36 @@ def table_from_filename(spark: SparkSession, root: str, landing_root: str = "/la
     )
 
 
+def landing_write(spark: SparkSession, root: str) -> DataFrame:
+    """Land the inbox files pending against the ledger into a fresh landing
+    folder (with a copy of the ledger) and read the landed orders back,
+    partition column included."""
+    lake = Lake(spark, root)
+    scratch = scratch_path(spark, "landing")
+    lake.ingest_ledger().write.parquet(f"{scratch}/ledger")
+    ingest.run_ingest(
+        spark, lake.csv_drops(), f"{scratch}/ledger", f"{scratch}/landing", f"{scratch}/runlog", ingest.DEFAULT_RUN_DATE
+    )
+    return spark.read.parquet(table_path(f"{scratch}/landing", "food_orders"))
+
+
+def report_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the channel report partitioned by business day into a fresh
+    folder and read it back."""
+    path = f"{scratch_path(spark, 'report')}/channel_report"
+    write_report(channel_daily_stats_full(spark, root), path)
+    return read_report(spark, path, CHANNEL_REPORT_COLUMNS)
+
+
+def cursor_upsert(spark: SparkSession, root: str, run_date: str = "2021-11-30") -> DataFrame:
+    """Copy the cursor log to a fresh folder, append a channel job run for
+    ``run_date`` and return each job's cursor afterwards."""
+    path = f"{scratch_path(spark, 'runlog')}/job_cursors"
+    Lake(spark, root).job_cursors().write.parquet(path)
+    append_cursor(spark, path, CHANNEL_JOB, run_date)
+    return latest_runs(spark.read.parquet(path))
+
+
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled channel run (cursor, window, gate, statistics)."""
     return channel_daily_stats(spark, root)

@@ -103,3 +103,35 @@ def test_gated_run_still_advances_the_cursor(spark, sf001, tmp_path):
 @pytest.mark.parametrize("fn", [inc.cursor_lookup, inc.job_run_gaps])
 def test_cursor_queries_run(spark, sf001, fn):
     assert fn(spark, sf001).count() > 0
+
+
+def test_report_write_round_trips(spark, sf001):
+    from daybook.plans import steps
+
+    assert _rows(steps.report_write(spark, sf001)) == _rows(full.channel_daily_stats_full(spark, sf001))
+
+
+def test_cursor_upsert_appends_the_next_run(spark, sf001):
+    from daybook.plans import steps
+
+    before = {r["dag_id"]: r for r in inc.cursor_lookup(spark, sf001).collect()}
+    after = {r["dag_id"]: r for r in steps.cursor_upsert(spark, sf001, "2021-12-01").collect()}
+    top = max(r["last_run_seq"] for r in before.values() if r["last_run_seq"] is not None)
+    assert after["channel_daily_stats"]["cursor_date"] == dt.date(2021, 12, 1)
+    assert after["channel_daily_stats"]["last_run_seq"] == top + 1
+    assert after["payment_daily_stats"]["cursor_date"] == before["payment_daily_stats"]["cursor_date"]
+
+
+def test_landing_write_lands_the_valid_order_files(spark, sf001):
+    from daybook.plans import ingest, steps
+
+    landed = steps.landing_write(spark, sf001)
+    outcomes = ingest.ingest_csvs(spark, sf001)
+    expected = (
+        outcomes.where((F.col("table_name") == "orders") & (F.col("status") == "LANDED"))
+        .groupBy()
+        .agg(F.sum("row_count"))
+        .first()[0]
+    )
+    assert landed.count() == expected
+    assert dict(landed.dtypes)["order_amount"] == "double"
