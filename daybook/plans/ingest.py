@@ -194,11 +194,13 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
     return cells.join(kinds, ["drop_id", "column_name"])
 
 
-def csv_parse_unknown_tables(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Cells of pending valid inbox files of unknown tables, with inferred types."""
-    lake = Lake(spark, root)
-    plan = _read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date))
-    return unknown_table_cells(_landed_records(plan, unknown=True)).select(
+def csv_parse_unknown_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every valid inbox CSV version of a table the jobs do not
+    know, with column types inferred per file."""
+    files = candidate_files(Lake(spark, root).csv_drops()).where(~F.col("table_name").isin(*KNOWN_FILES))
+    files = files.withColumn("ingest_date", arrival_day(F.col("modification_time")))
+    valid = file_records(_checked(files).where(F.col("valid")))
+    return unknown_table_cells(valid).select(
         "drop_id", "table_name", "ingest_date", "record_no", "column_no", "column_name", "column_type", "value"
     )
 
