@@ -1,6 +1,6 @@
 """Reports recomputed from every landed row, and their regroupings.
 
-The full recompute is the reference answer the incremental runs are compared
+The full recompute is the answer the incremental runs are compared
 against: every business day, all landed orders, deliveries and payments, and
 the channel lists reduced to the current row per channel.
 """

@@ -128,7 +128,9 @@ def _flagged(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.where(F.col("ingest_date") <= F.lit(end)).withColumn("__landed_new", _between(start, end))
 
 
-def _restate_channel_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+def restate_channel_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+    """Weighted channel rows over rows landed up to ``end``, flagged new when
+    any of their rows landed in ``[start, end]``."""
     ch = latest_channels(lake.channels().where(F.col("ingest_date") <= F.lit(end)))
     ch = ch.withColumn("__landed_new", _between(start, end))
     return channel_rows(
@@ -136,7 +138,9 @@ def _restate_channel_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
-def _restate_payment_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+def restate_payment_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+    """Weighted payment rows over rows landed up to ``end``, flagged new when
+    any of their rows landed in ``[start, end]``."""
     return payment_rows(_flagged(lake.orders(), start, end), _flagged(lake.payments(), start, end), flag="__landed_new")
 
 
@@ -150,7 +154,7 @@ def channel_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.
     lake = Lake(spark, root)
     end = as_date(run_date)
     start = cursor or cursor_for(lake.job_cursors(), CHANNEL_JOB, end)
-    rows = _restate_channel_rows(lake, start, end)
+    rows = restate_channel_rows(lake, start, end)
     days = touched_days(rows).select(*DAY)
     return channel_stats(rows.join(days, list(DAY), "left_semi")).select(*CHANNEL_REPORT_COLUMNS)
 
@@ -160,7 +164,7 @@ def payment_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.
     lake = Lake(spark, root)
     end = as_date(run_date)
     start = cursor or cursor_for(lake.job_cursors(), PAYMENT_JOB, end)
-    rows = _restate_payment_rows(lake, start, end)
+    rows = restate_payment_rows(lake, start, end)
     days = touched_days(rows).select(*DAY)
     return payment_stats(rows.join(days, list(DAY), "left_semi")).select(*PAYMENT_REPORT_COLUMNS)
 
@@ -178,7 +182,7 @@ def restate_touched_days(spark: SparkSession, root: str, run_date="2021-11-30")
     lake = Lake(spark, root)
     end = as_date(run_date)
     out = []
-    for job, build in ((CHANNEL_JOB, _restate_channel_rows), (PAYMENT_JOB, _restate_payment_rows)):
+    for job, build in ((CHANNEL_JOB, restate_channel_rows), (PAYMENT_JOB, restate_payment_rows)):
         start = cursor_for(lake.job_cursors(), job, end)
         out.append(touched_days(build(lake, start, end)).select(F.lit(job).alias("dag_id"), *DAY, "new_rows"))
     return out[0].unionByName(out[1])

@@ -208,7 +208,7 @@ def csv_parse_unknown_tables(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- the run
 
 
-def _read_plan(pending: DataFrame) -> DataFrame:
+def read_plan(pending: DataFrame) -> DataFrame:
     """Each pending version's outcome, one row per version; versions that are
     read also carry their parsed ``header`` and ``rows``."""
     latest = pending.groupBy("path", "ingest_date").agg(F.max("modification_time").alias("__latest"))
@@ -247,7 +247,7 @@ def ledger_rows(plan: DataFrame) -> DataFrame:
 def ingest_csvs(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Ledger rows a landing run on ``run_date`` appends: one per pending version."""
     lake = Lake(spark, root)
-    return ledger_rows(_read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date)))
+    return ledger_rows(read_plan(pending_versions(lake.csv_drops(), lake.ingest_ledger(), run_date)))
 
 
 def _widest(types: list[str]) -> str:
@@ -336,7 +336,7 @@ def run_ingest(
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         ledger = spark.createDataFrame([], "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, status STRING")
-    plan = _read_plan(pending_versions(drops, ledger, run_date)).persist()
+    plan = read_plan(pending_versions(drops, ledger, run_date)).persist()
     try:
         land_plan(plan, landing_root)
         out = ledger_rows(plan)

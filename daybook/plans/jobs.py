@@ -55,8 +55,8 @@ def job_cursor(spark: SparkSession, runlog_path: str, job: str, run_date) -> dt.
 
 def _restate_rows(lake: Lake, job: str, start: dt.date, end: dt.date) -> DataFrame:
     if job == CHANNEL_JOB:
-        return inc._restate_channel_rows(lake, start, end)
-    return inc._restate_payment_rows(lake, start, end)
+        return inc.restate_channel_rows(lake, start, end)
+    return inc.restate_payment_rows(lake, start, end)
 
 
 def run_report_job(

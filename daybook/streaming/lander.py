@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans.ingest import LEDGER_COLUMNS, _read_plan, land_plan, ledger_rows, pending_versions
+from daybook.plans.ingest import LEDGER_COLUMNS, read_plan, land_plan, ledger_rows, pending_versions
 from daybook.session import scratch_path
 from daybook.sources.lake import stream_source, table_path
 
@@ -44,7 +44,7 @@ def lander_batch_writer(seed_ledger: DataFrame, appended: str, landing_root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = _ledger_state(spark, seed_ledger, appended, batch_id)
-        plan = _read_plan(pending_versions(batch, ledger, OPEN_END)).persist()
+        plan = read_plan(pending_versions(batch, ledger, OPEN_END)).persist()
         try:
             land_plan(plan, landing_root)
             ledger_rows(plan).coalesce(1).write.mode("overwrite").parquet(f"{appended}/batch={batch_id}")
