@@ -39,10 +39,14 @@ def candidate_files(drops: DataFrame) -> DataFrame:
 
 
 def with_text(files: DataFrame) -> DataFrame:
-    """Add ``charset`` and the decoded ``text`` of each file."""
+    """Add ``charset``, ``decodable`` and the decoded ``text`` of each file
+    (empty when the bytes are not well formed in the chosen charset)."""
     content = F.col("content")
-    return files.withColumn("charset", cs.charset(content)).withColumn(
-        "text", cs.decoded_text(content, F.col("charset"))
+    chosen = F.col("charset")
+    return (
+        files.withColumn("charset", cs.charset(content))
+        .withColumn("decodable", cs.decodable(content, chosen))
+        .withColumn("text", F.when(F.col("decodable"), cs.decoded_text(content, chosen)).otherwise(F.lit("")))
     )
 
 
@@ -92,7 +96,8 @@ def bad_value(row: Column, table_col: Column) -> Column:
 
 def file_checks(parsed: DataFrame) -> DataFrame:
     """Add per-file counts to ``parsed_files`` rows: records, long_rows,
-    short_rows, bad_value_rows and valid (no long row and no bad value).
+    short_rows, bad_value_rows and valid (decodable, no long row and no bad
+    value).
 
     Counted with array functions inside each file's row: no shuffle. A file
     with a header only has 0 records and is valid.
@@ -105,7 +110,9 @@ def file_checks(parsed: DataFrame) -> DataFrame:
         .withColumn("long_rows", F.size(F.filter(rows, lambda r: F.size(r) > width)).cast("bigint"))
         .withColumn("short_rows", F.size(F.filter(rows, lambda r: F.size(r) < width)).cast("bigint"))
         .withColumn("bad_value_rows", F.size(F.filter(rows, lambda r: bad_value(r, t))).cast("bigint"))
-        .withColumn("valid", (F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0))
+        .withColumn(
+            "valid", F.col("decodable") & (F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0)
+        )
     )
 
 
@@ -131,5 +138,6 @@ def typed_records(recs: DataFrame, stem: str) -> DataFrame:
         out.append((v if kind == "string" else v.try_cast(kind)).alias(name))
     skip = {
         "drop_id", "record_no", "fields", "header", "records", "long_rows", "short_rows", "bad_value_rows", "valid",
+        "decodable",
     }
     return recs.select(*out, *[F.col(c) for c in recs.columns if c not in skip])

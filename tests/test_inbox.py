@@ -137,3 +137,23 @@ def test_ingest_outcomes_match_discovery(spark, sf001):
     disc = ingest.discover_csv(spark, sf001)
     assert out.count() == disc.count()
     assert out.where(F.col("status") == "SUPERSEDED").where(F.col("charset").isNotNull()).count() == 0
+
+
+def test_malformed_bytes_fail_the_file_not_the_run(spark, tmp_path):
+    root = str(tmp_path)
+    good = CHANNEL_HEADER + "1,A,MARKETPLACE\n"
+    drops = [
+        _drop(1, "/lake/in/channels.csv", good.encode()),
+        # Deliberately broken files made up for the test: an odd byte count and a lone surrogate in UTF-16.
+        _drop(2, "/lake/in2/channels.csv", b"\xff\xfe" + good.encode("utf-16-le") + b"\x41"),
+        _drop(3, "/lake/in3/channels.csv", b"\xfe\xff" + good.encode("utf-16-be") + b"\xd8\x00\x00\x41"),
+        # A UTF-8 mark in front of bytes that are not UTF-8.
+        _drop(4, "/lake/in4/channels.csv", b"\xef\xbb\xbf" + good.encode("latin-1") + b"\xe9\n"),
+    ]
+    _write(spark, root, drops)
+    checks = {r["drop_id"]: r["valid"] for r in ingest.csv_file_validation(spark, root).collect()}
+    assert checks == {1: True, 2: False, 3: False, 4: False}
+    assert [r["drop_id"] for r in ingest.csv_parse_channels(spark, root).collect()] == [1]
+    status = {r["path"]: r["status"] for r in ingest.ingest_csvs(spark, root).collect()}
+    assert status["/lake/in/channels.csv"] == "LANDED"
+    assert {status[f"/lake/in{i}/channels.csv"] for i in (2, 3, 4)} == {"FAILED"}
