@@ -9,9 +9,10 @@ the batch id in overwrite mode, so a batch replayed after a restart records
 each version once; landing a version twice replaces the same partition with
 the same rows.
 
-Versions of one path arriving for the same day in one micro-batch are
-resolved as in the batch lander (the latest is read, the others are
-SUPERSEDED). FAILED versions are not retried within the stream.
+Versions of one path for the same arrival day are resolved as in the batch
+lander: the latest is read and the others are SUPERSEDED, also when the newer
+version arrives in a later micro-batch (the batch records which earlier
+versions it superseded). FAILED versions are not retried within the stream.
 """
 
 from __future__ import annotations
@@ -21,7 +22,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans.ingest import LEDGER_COLUMNS, read_plan, land_plan, ledger_rows, pending_versions
+from daybook.plans.ingest import (
+    FAILED,
+    LANDED,
+    LEDGER_COLUMNS,
+    SUPERSEDED,
+    VERSION,
+    land_plan,
+    ledger_rows,
+    pending_versions,
+    read_plan,
+)
 from daybook.session import scratch_path
 from daybook.sources.lake import stream_source, table_path
 
@@ -29,25 +40,69 @@ from daybook.sources.lake import stream_source, table_path
 OPEN_END = dt.date(9999, 12, 31)
 
 
-def _ledger_state(spark: SparkSession, seed: DataFrame, appended: str, batch_id: int) -> DataFrame:
-    state = seed.select("path", "modification_time", "length", "status")
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        done = spark.read.parquet(appended).where(F.col("batch") < batch_id)
-        state = state.unionByName(done.select("path", "modification_time", "length", "status"))
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    return state
+        return None
+
+
+def effective_ledger(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
+    """The ledger rows the stream appended, with versions that a later batch
+    superseded shown as SUPERSEDED (charset and row_count NULL).
+
+    Appended rows are never rewritten: each batch writes its own rows and,
+    separately, the earlier versions it superseded, both keyed by batch id.
+    """
+    rows = _read_or_none(spark, f"{state_root}/ledger")
+    if rows is None:
+        return None
+    marks = _read_or_none(spark, f"{state_root}/superseded")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+        marks = None if marks is None else marks.where(F.col("batch") < before)
+    rows = rows.drop("batch")
+    if marks is None:
+        return rows.select(*LEDGER_COLUMNS)
+    marks = marks.select(*VERSION).distinct().withColumn("__superseded", F.lit(True))
+    sup = F.col("__superseded").isNotNull()
+    return rows.join(marks, VERSION, "left").select(
+        *VERSION,
+        "table_name",
+        "ingest_date",
+        F.when(~sup, F.col("charset")).alias("charset"),
+        F.when(~sup, F.col("row_count")).alias("row_count"),
+        F.when(sup, F.lit(SUPERSEDED)).otherwise(F.col("status")).alias("status"),
+    )
 
 
-def lander_batch_writer(seed_ledger: DataFrame, appended: str, landing_root: str):
+def lander_batch_writer(seed_ledger: DataFrame, state_root: str, landing_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = _ledger_state(spark, seed_ledger, appended, batch_id)
+        earlier = effective_ledger(spark, state_root, before=batch_id)
+        ledger = seed_ledger.select(*VERSION, "status")
+        if earlier is not None:
+            ledger = ledger.unionByName(earlier.select(*VERSION, "status"))
         plan = read_plan(pending_versions(batch, ledger, OPEN_END)).persist()
         try:
             land_plan(plan, landing_root)
-            ledger_rows(plan).coalesce(1).write.mode("overwrite").parquet(f"{appended}/batch={batch_id}")
+            if earlier is not None:
+                # Versions read by an earlier batch that this batch's newer
+                # version of the same path and day replaces.
+                read_now = plan.where(F.col("status") != SUPERSEDED).select(
+                    "path", "ingest_date", F.col("modification_time").alias("__newer")
+                )
+                replaced = (
+                    earlier.where(F.col("status").isin(LANDED, FAILED))
+                    .join(read_now, ["path", "ingest_date"])
+                    .where(F.col("modification_time") < F.col("__newer"))
+                    .select(*VERSION)
+                    .distinct()
+                )
+                replaced.coalesce(1).write.mode("overwrite").parquet(f"{state_root}/superseded/batch={batch_id}")
+            ledger_rows(plan).coalesce(1).write.mode("overwrite").parquet(f"{state_root}/ledger/batch={batch_id}")
         finally:
             plan.unpersist()
 
@@ -71,7 +126,7 @@ def start_lander_stream(
     if name:
         reader = reader.option("pathGlobFilter", name)
     stream = reader.parquet(folder)
-    handle = lander_batch_writer(seed_ledger, f"{state_root}/ledger", landing_root)
+    handle = lander_batch_writer(seed_ledger, state_root, landing_root)
     return (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{state_root}/checkpoint")
@@ -87,4 +142,4 @@ def ingest_csvs_stream(spark: SparkSession, root: str) -> DataFrame:
     seed = spark.read.parquet(table_path(root, "ingest_ledger"))
     q = start_lander_stream(spark, table_path(root, "csv_drops"), seed, state, f"{state}/landing")
     q.awaitTermination()
-    return spark.read.parquet(f"{state}/ledger").select(*LEDGER_COLUMNS)
+    return effective_ledger(spark, state)
