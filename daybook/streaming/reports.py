@@ -118,7 +118,8 @@ def _rebuild(
     keys, so the work per batch follows the touched days, not the history.
     A touched partition left without rows is emptied.
     """
-    parts = days.distinct()
+    # Both are small (touched days, report rows) and each is used twice.
+    parts = days.distinct().persist()
     dated = orders.withColumns(
         {
             "year": F.col("order_created_year").cast("int"),
@@ -127,13 +128,17 @@ def _rebuild(
         }
     )
     touched_orders = dated.join(parts, list(PARTITION_COLUMNS), "left_semi").drop(*PARTITION_COLUMNS)
-    report = stats(build(touched_orders)).select(*columns)
-    write_report(report, report_path)
-    # The touched partitions are few: compare them on the driver.
-    kept = {tuple(r) for r in report.select(*PARTITION_COLUMNS).distinct().collect()}
-    empty = [tuple(r) for r in parts.collect() if tuple(r) not in kept]
-    if empty:
-        write_report(report.limit(0), report_path, clear_days=empty)
+    report = stats(build(touched_orders)).select(*columns).persist()
+    try:
+        write_report(report, report_path)
+        # The touched partitions are few: compare them on the driver.
+        kept = {tuple(r) for r in report.select(*PARTITION_COLUMNS).distinct().collect()}
+        empty = [tuple(r) for r in parts.collect() if tuple(r) not in kept]
+        if empty:
+            write_report(report.limit(0), report_path, clear_days=empty)
+    finally:
+        report.unpersist()
+        parts.unpersist()
 
 
 def channel_batch_writer(history: str, report_path: str):
