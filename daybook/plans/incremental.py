@@ -170,10 +170,12 @@ def payment_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.
 
 
 def channel_daily_stats_restate(spark: SparkSession, root: str, run_date="2021-11-30") -> DataFrame:
+    """The restating channel run for ``run_date``: touched business days recomputed from full history."""
     return channel_restate_report(spark, root, run_date)
 
 
 def payment_daily_stats_restate(spark: SparkSession, root: str, run_date="2021-11-30") -> DataFrame:
+    """The restating payment run for ``run_date``: touched business days recomputed from full history."""
     return payment_restate_report(spark, root, run_date)
 
 
@@ -242,10 +244,12 @@ def payment_replay_report(spark: SparkSession, root: str, first=REPLAY_FIRST, la
 
 
 def channel_daily_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The channel report as the daily window runs from 2021-08-14 to 2021-12-01 leave it."""
     return channel_replay_report(spark, root)
 
 
 def payment_daily_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The payment report as the daily window runs from 2021-08-14 to 2021-12-01 leave it."""
     return payment_replay_report(spark, root)
 
 

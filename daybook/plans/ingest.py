@@ -126,18 +126,22 @@ def parse_table(spark: SparkSession, root: str, stem: str) -> DataFrame:
 
 
 def csv_parse_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Typed food_orders rows of every valid inbox orders.csv version, bound by header name."""
     return parse_table(spark, root, "orders")
 
 
 def csv_parse_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Typed deliveries rows of every valid inbox deliveries.csv version, bound by header name."""
     return parse_table(spark, root, "deliveries")
 
 
 def csv_parse_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Typed payments rows of every valid inbox payments.csv version, bound by header name."""
     return parse_table(spark, root, "payments")
 
 
 def csv_parse_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Typed channels rows of every valid inbox channels.csv version, bound by header name."""
     return parse_table(spark, root, "channels")
 
 

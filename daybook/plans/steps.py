@@ -160,30 +160,37 @@ def _one_stat(spark: SparkSession, root: str, stat: str) -> DataFrame:
 
 
 def agg_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report sums of the four measures per day and type."""
     return _one_stat(spark, root, "sum")
 
 
 def agg_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report means of the four measures per day and type."""
     return _one_stat(spark, root, "mean")
 
 
 def agg_median(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report exact medians of the four measures per day and type."""
     return _one_stat(spark, root, "median")
 
 
 def agg_min(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report minimums of the four measures per day and type."""
     return _one_stat(spark, root, "min")
 
 
 def agg_max(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report maximums of the four measures per day and type."""
     return _one_stat(spark, root, "max")
 
 
 def agg_std(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report sample standard deviations of the four measures per day and type."""
     return _one_stat(spark, root, "std")
 
 
 def agg_var(spark: SparkSession, root: str) -> DataFrame:
+    """Channel report sample variances of the four measures per day and type."""
     return _one_stat(spark, root, "var")
 
 
