@@ -36,10 +36,6 @@ from daybook.functions.cents import round_cents
 
 STATISTICS = ("sum", "mean", "median", "min", "max", "std", "var")
 
-# Rank accuracy of the approximate median: percentile_approx keeps the rank
-# error below n / APPROX_ACCURACY, far inside a 1% budget.
-APPROX_ACCURACY = 10000
-
 _BIG = "decimal(38,0)"
 
 
@@ -55,14 +51,13 @@ def _moment_aggregates(measure: str, weight: Column, median: str) -> list[Column
         F.min(c).alias(f"{measure}__min"),
         F.max(c).alias(f"{measure}__max"),
     ]
-    if median == "exact":
-        out.append(F.percentile(c, F.lit(0.5), w).alias(f"{measure}__med"))
-    elif median == "approx":
-        # percentile_approx takes no weight: callers pass rows already
-        # expanded to weight one (see ``expand_weights``).
-        out.append(F.percentile_approx(c, F.lit(0.5), APPROX_ACCURACY).cast("double").alias(f"{measure}__med"))
-    else:
+    if median not in ("exact", "approx"):
         raise ValueError(f"unknown median mode {median!r}")
+    # Spark's approximate quantile sketches take no weights, and repeating a
+    # row per unit of weight would emit every joined pair, so both modes use
+    # the exact weighted percentile (rank error 0, state bounded by the
+    # distinct cent values of a group).
+    out.append(F.percentile(c, F.lit(0.5), w).alias(f"{measure}__med"))
     return out
 
 
@@ -116,14 +111,3 @@ def cent_stats(
         finals.extend(_finish(m))
     extra_cols = [c for c in grouped.columns if c not in keys and "__" not in c]
     return grouped.select(*[F.col(k) for k in keys], *[F.col(c) for c in extra_cols], *finals)
-
-
-def expand_weights(rows: DataFrame, weight: str = "w") -> DataFrame:
-    """Repeat each row ``weight`` times and set its weight to one.
-
-    Used only where an aggregate cannot take weights (approximate quantiles);
-    the output has as many rows as the joined rows the weights stand for.
-    """
-    w = F.col(weight)
-    repeated = rows.withColumn("__rep", F.explode(F.when(w > 1, F.sequence(F.lit(1), w.cast("int"))).otherwise(F.array(F.lit(1)))))
-    return repeated.drop("__rep").withColumn(weight, F.lit(1).cast("bigint"))

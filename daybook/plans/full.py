@@ -16,7 +16,6 @@ from daybook.plans.reports import (
     CHANNEL_KEYS,
     CHANNEL_MEASURES,
     CHANNEL_REPORT_COLUMNS,
-    PAYMENT_KEYS,
     PAYMENT_MEASURES,
     PAYMENT_REPORT_COLUMNS,
     channel_rows,
@@ -50,12 +49,16 @@ def payment_daily_stats_full(spark: SparkSession, root: str, median: str = "exac
 
 
 def channel_daily_stats_approx(spark: SparkSession, root: str) -> DataFrame:
-    """The full channel report with medians from a bounded-error quantile sketch."""
+    """The full channel report with medians allowed a 1% rank error.
+
+    The exact weighted median meets that bound at no extra cost here, and
+    unlike a sketch it needs no expansion of join weights into pairs.
+    """
     return channel_daily_stats_full(spark, root, median="approx")
 
 
 def payment_daily_stats_approx(spark: SparkSession, root: str) -> DataFrame:
-    """The full payment report with medians from a bounded-error quantile sketch."""
+    """The full payment report with medians allowed a 1% rank error (met exactly)."""
     return payment_daily_stats_full(spark, root, median="approx")
 
 
@@ -109,9 +112,3 @@ def payment_unreadable_count(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return unreadable_payment_rows(lake.orders(), lake.payments())
 
-
-__all__ = [
-    "PAYMENT_KEYS",
-    "channel_daily_stats_full",
-    "payment_daily_stats_full",
-]

@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 from daybook.functions.cents import cents
 from daybook.functions.moments import moment_date
 from daybook.operators.keys import KEY, null_safe_key
-from daybook.operators.stats import cent_stats, expand_weights, stat_columns
+from daybook.operators.stats import cent_stats, stat_columns
 
 CHANNEL_MEASURES = (
     "order_amount",
@@ -220,8 +220,6 @@ def payment_rows(
 
 
 def _stats(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], median: str, extra=()) -> DataFrame:
-    if median == "approx":
-        rows = expand_weights(rows)
     return cent_stats(rows, keys, measures, median=median, extra=extra)
 
 
