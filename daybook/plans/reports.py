@@ -204,15 +204,21 @@ def payment_rows(
         cents(F.col("payment_fee")).alias("payment_fee"),
         *_flag(flag),
     )
-    return p.join(og, jk, "inner").select(
+    # Identical payments of one key collapse before the join, so a key shared
+    # by many payments and many order days yields distinct values x days.
+    ph = p.groupBy(*jk, "payment_method", "payment_amount", "payment_fee", *(["__new"] if flag else [])).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    pairs = F.col("__n") * F.col("__a")
+    return ph.join(og, jk, "inner").select(
         *scope,
         *DAY,
         "payment_method",
         "payment_amount",
         "payment_fee",
-        F.col("__a").alias("w"),
+        pairs.alias("w"),
         *(
-            [F.when(F.col("__new"), F.col("__a")).otherwise(F.col("__a_new")).alias("w_new")]
+            [F.when(F.col("__new"), pairs).otherwise(F.col("__n") * F.col("__a_new")).alias("w_new")]
             if flag
             else []
         ),
