@@ -140,9 +140,11 @@ def channel_rows(
         F.count(F.lit(1)).alias("__n"),
         *([F.sum(F.col("__new").cast("bigint")).alias("__n_new")] if flag else []),
     )
-    db = dk.groupBy(*jk).agg(
-        F.sum("__n").alias("__b"),
-        *([F.sum("__n_new").alias("__b_new")] if flag else []),
+    # Delivered rows per key, straight from the scan (in parallel with the
+    # histogram rather than after it).
+    db = d.groupBy(*jk).agg(
+        F.count(F.lit(1)).alias("__b"),
+        *([F.sum(F.col("__new").cast("bigint")).alias("__b_new")] if flag else []),
     )
     order_side = oc.join(db, jk, "inner").select(
         *scope,
