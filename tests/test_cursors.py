@@ -25,3 +25,28 @@ def test_defaults_padding_and_gaps(spark, tmp_path):
     assert got["channel_daily_stats"]["last_run_seq"] is None
     gaps = [(r["dag_id"], r["gap_start"], r["gap_end"], r["days"]) for r in inc.job_run_gaps(spark, root).collect()]
     assert gaps == [("ingest_csvs", dt.date(2021, 9, 3), dt.date(2021, 9, 5), 3)]
+
+
+def test_input_gate_names_missing_inputs(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame(
+        [(1, "channel_daily_stats", "2021-9-10", dt.datetime(2021, 9, 10, 3))], DDL
+    ).write.parquet(table_path(root, "job_cursors"))
+    day = dt.date(2021, 9, 11)
+    for name, ddl, row in [
+        ("food_orders", "order_id BIGINT, ingest_date DATE", (1, day)),
+        ("deliveries", "delivery_id BIGINT, ingest_date DATE", (1, day)),
+        ("payments", "payment_id BIGINT, ingest_date DATE", (1, dt.date(2021, 8, 1))),
+        ("channels", "channel_id BIGINT, ingest_date DATE", (1, dt.date(2021, 9, 1))),
+    ]:
+        spark.createDataFrame([row], ddl).write.parquet(table_path(root, name))
+    got = {r["dag_id"]: r for r in inc.input_gate(spark, root, "2021-09-12").collect()}
+    assert (got["channel_daily_stats"]["window_start"], got["channel_daily_stats"]["missing_tables"]) == (
+        dt.date(2021, 9, 10),
+        "channels",
+    )
+    assert (got["payment_daily_stats"]["window_start"], got["payment_daily_stats"]["missing_tables"]) == (
+        dt.date(2021, 8, 14),
+        "payments",
+    )
+    assert not got["channel_daily_stats"]["runs"] and not got["payment_daily_stats"]["runs"]
