@@ -20,12 +20,12 @@ def test_arrival_lag_and_calendar_mismatch(spark, tmp_path):
         (3, "FINISHED", "9/12/2021 1:00:00 PM", 12, 9, 2021, day),  # lag -2: future
         (4, "FINISHED", "2/30/2021 1:00:00 PM", 30, 2, 2021, day),  # no such day
         (5, "FINISHED", "9/8/2021 1:00:00 PM", None, 9, 2021, day),  # missing part
-        (6, "CANCELED", "9/8/2021 1:00:00 PM", 7, 9, 2021, day),  # text and parts disagree
+        (6, "CANCELED", "9/8/2021 1:00:00 PM", 7, 9, 2021, day),  # text and parts disagree; lag 3: late
     ]
     spark.createDataFrame(rows, DDL).write.parquet(table_path(root, "food_orders"))
     lag = audits.late_order_arrivals(spark, root).first()
     assert (lag["landed_rows"], lag["no_day_rows"], lag["late_rows"], lag["future_rows"], lag["max_lag_days"]) == (
-        6, 2, 1, 1, 9,
+        6, 2, 2, 1, 9,
     )
     mismatch = [r["order_id"] for r in audits.calendar_mismatch_orders(spark, root).collect()]
     assert mismatch == [6]
