@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 
 def cents(value: Column) -> Column:
-    """``rint(100 * value)`` as BIGINT; NaN and NULL give NULL.
+    """``rint(100 * value)`` as BIGINT; NULL, NaN and infinite values give NULL.
 
     ``rint`` rounds half to even, which is how a two-decimal amount stored as a
     binary double lands on its intended cent.
     """
     x = value.cast("double")
-    return F.rint(F.nanvl(x, F.lit(None).cast("double")) * F.lit(100.0)).cast("bigint")
+    finite = F.when(F.abs(x) < F.lit(float("inf")), x)
+    return F.rint(finite * F.lit(100.0)).cast("bigint")
 
 
 def round_cents(value: Column) -> Column:

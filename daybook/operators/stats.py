@@ -65,9 +65,13 @@ def _finish(measure: str) -> list[Column]:
     n = F.coalesce(F.col(f"{measure}__n"), F.lit(0)).cast("bigint")
     s = F.col(f"{measure}__s")
     q = F.col(f"{measure}__q")
-    nd = n.cast(_BIG)
-    spread = (nd * q - s * s).cast("double")
-    s2 = F.when(n >= 2, spread / (n.cast("double") * (n - 1).cast("double")))
+    # With m = S div n and r = S - m n, n Q - S^2 = n (Q - m (S + r)) - r^2; every term stays
+    # near the size of Q, where n Q would overflow in groups of some 10^14 joined rows.
+    nd = F.when(n >= 2, n).cast(_BIG)
+    m = F.call_function("div", s, nd).cast(_BIG)
+    r = s - m * nd
+    near, rest = (q - m * (s + r)).cast("double"), r.cast("double")
+    s2 = (near - rest * rest / nd.cast("double")) / (n - 1).cast("double")
     has = n > 0
     return [
         (F.coalesce(s, F.lit(0).cast(_BIG)).cast("double") / F.lit(100.0) + F.lit(0.0)).alias(f"{measure}_sum"),

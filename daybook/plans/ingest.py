@@ -6,15 +6,15 @@ arrival day (``ingest_date``) is the day after its modification. When one
 path has several pending versions for the same arrival day, only the latest
 is read; the others are recorded as SUPERSEDED. A version with a record
 longer than its header, or with a value of a numeric column that does not
-convert, FAILS and stays pending; the rest LAND, replacing their table's
-partition for that day. Every outcome is appended to the ledger.
+convert, FAILS and stays pending; the rest LAND, replacing what the same file
+landed before for that day. Every outcome is appended to the ledger.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import charset as cs
@@ -30,7 +30,7 @@ from daybook.sources.inbox import (
     with_header,
     with_text,
 )
-from daybook.sources.lake import Lake, table_path
+from daybook.sources.lake import Lake, read_or_none, table_path, unknown_path
 from daybook.sources.runlog import INGEST_JOB, append_cursor
 
 VERSION = ["path", "modification_time", "length"]
@@ -40,7 +40,7 @@ DEFAULT_RUN_DATE = "2021-12-11"
 
 
 def _midnight(day: dt.date) -> F.Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def arrival_day(modified: F.Column) -> F.Column:
@@ -156,7 +156,7 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
     """Cells of records of tables the jobs do not know, with per-file column types.
 
     ``recs`` are ``file_records`` rows carrying ``ingest_date``. One row per
-    (file, record, column): ``drop_id``, ``table_name``, ``ingest_date``,
+    (file, record, column): ``drop_id``, ``path``, ``table_name``, ``ingest_date``,
     ``record_no``, ``column_no``, ``column_name``, ``value`` (NULL for
     missing-value tokens) and ``column_type``, the narrowest of BIGINT,
     DOUBLE, BOOLEAN and STRING that holds every value of that column in that
@@ -164,6 +164,7 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
     """
     cells = recs.select(
         "drop_id",
+        "path",
         "table_name",
         "ingest_date",
         "record_no",
@@ -171,6 +172,7 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
         F.posexplode("header").alias("__c", "column_name"),
     ).select(
         "drop_id",
+        "path",
         "table_name",
         "ingest_date",
         "record_no",
@@ -198,6 +200,30 @@ def unknown_table_cells(recs: DataFrame) -> DataFrame:
     return cells.join(kinds, ["drop_id", "column_name"])
 
 
+def inbox_name(path: F.Column) -> F.Column:
+    """The inbox folder of a file."""
+    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+
+
+def _replace_files(rows: DataFrame, path: str) -> None:
+    """Replace the landed rows of the files in ``rows``, which has ``ingest_date`` and ``inbox``.
+
+    A table's rows of one day and inbox come from one file, so a new version never touches another inbox's rows.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "compression", "gzip"
+    ).partitionBy("ingest_date", "inbox").parquet(path)
+
+
+def _empty_files(landed: DataFrame, columns: DataFrame, path: str) -> None:
+    """Leave no rows for landed files that hold a header only; ``columns`` has the table's columns."""
+    empty = landed.where("records = 0").select("ingest_date", inbox_name(F.col("path")).alias("inbox")).distinct()
+    for r in empty.collect():
+        columns.limit(0).coalesce(1).write.mode("overwrite").parquet(
+            f"{path}/ingest_date={r['ingest_date'].isoformat()}/inbox={r['inbox']}"
+        )
+
+
 def csv_parse_unknown_tables(spark: SparkSession, root: str) -> DataFrame:
     """Cells of every valid inbox CSV version of a table the jobs do not
     know, with column types inferred per file."""
@@ -266,9 +292,18 @@ def _widest(types: list[str]) -> str:
 
 
 def _land_unknown(plan: DataFrame, landing_root: str) -> list[str]:
-    """Land files of unknown tables; each table's columns take the widest type
-    inferred for them across its files. Returns the table names landed."""
-    cells = unknown_table_cells(_landed_records(plan, unknown=True))
+    """Land files of unknown tables under ``unknown/``, away from the tables the jobs read.
+
+    Each table's columns take the widest type inferred for them across its files. The second column of one
+    name lands as ``<name>_2`` and so on. Returns the table names landed.
+    """
+    cells = unknown_table_cells(_landed_records(plan, unknown=True)).withColumn("inbox", inbox_name(F.col("path")))
+    place = F.row_number().over(
+        Window.partitionBy("drop_id", "record_no", F.lower("column_name")).orderBy("column_no")
+    )
+    cells = cells.withColumn("__k", place).withColumn(
+        "column_name", F.when(F.col("__k") > 1, F.concat_ws("_", "column_name", "__k")).otherwise(F.col("column_name"))
+    )
     # The column catalogue of unknown tables is small metadata.
     catalogue = (
         cells.select("table_name", "column_name", "column_type").distinct().collect()
@@ -281,39 +316,37 @@ def _land_unknown(plan: DataFrame, landing_root: str) -> list[str]:
                 cols.setdefault(r["column_name"], []).append(r["column_type"])
         wide = (
             cells.where(F.col("table_name") == name)
-            .groupBy("drop_id", "record_no", "ingest_date")
+            .groupBy("drop_id", "record_no", "ingest_date", "inbox")
             .pivot("column_name", sorted(cols))
             .agg(F.first("value"))
         )
         typed = wide.select(
-            *[F.col(f"`{c}`").try_cast(_widest(t)).alias(c) for c, t in sorted(cols.items())], "ingest_date"
+            *[F.col(f"`{c}`").try_cast(_widest(t)).alias(c) for c, t in sorted(cols.items())], "ingest_date", "inbox"
         )
-        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-            "compression", "gzip"
-        ).partitionBy("ingest_date").parquet(table_path(landing_root, name))
+        _replace_files(typed, unknown_path(landing_root, name))
+    landed = plan.where((F.col("status") == LANDED) & ~F.col("table_name").isin(*KNOWN_FILES))
+    for r in landed.where("records = 0").select("table_name").distinct().collect():
+        path = unknown_path(landing_root, r["table_name"])
+        before = read_or_none(plan.sparkSession, path)
+        if before is not None:
+            columns = before.drop("ingest_date", "inbox")
+            _empty_files(landed.where(F.col("table_name") == r["table_name"]), columns, path)
     return names
 
 
 def land_plan(plan: DataFrame, landing_root: str) -> None:
-    """Write the records of every LANDED version into its table and arrival day.
+    """Write the records of every LANDED version into its table, arrival day and inbox.
 
-    Each table's partitions for the arrival days present are replaced (dynamic
-    overwrite); a table and day whose landed files hold no records is emptied.
+    Only what an earlier version of the same file landed for that day is replaced; a file
+    that now holds no records leaves none.
     """
     for stem, (table, columns) in KNOWN_FILES.items():
         landed = plan.where((F.col("status") == LANDED) & (F.col("table_name") == stem))
-        rows = typed_records(_landed_records(plan, stem=stem), stem).select(
-            *[n for n, _ in columns], "ingest_date"
-        )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-            "compression", "gzip"
-        ).partitionBy("ingest_date").parquet(table_path(landing_root, table))
-        # Days whose landed files were header-only must end up empty.
-        empty_days = landed.groupBy("ingest_date").agg(F.sum("records").alias("__n")).where("__n = 0").collect()
-        for r in empty_days:
-            rows.limit(0).drop("ingest_date").coalesce(1).write.mode("overwrite").parquet(
-                f"{table_path(landing_root, table)}/ingest_date={r['ingest_date'].isoformat()}"
-            )
+        records = _landed_records(plan, stem=stem).withColumn("inbox", inbox_name(F.col("path")))
+        rows = typed_records(records, stem).select(*[n for n, _ in columns], "ingest_date", "inbox")
+        path = table_path(landing_root, table)
+        _replace_files(rows, path)
+        _empty_files(landed, rows.drop("ingest_date", "inbox"), path)
     _land_unknown(plan, landing_root)
 
 
@@ -329,16 +362,12 @@ def run_ingest(
 
     Reads the ledger at ``ledger_path`` (a Parquet folder; absent means empty),
     writes each LANDED file's rows into ``<landing_root>/<table>.parquet``
-    replacing that table's partition for the file's arrival day (a table and
-    day whose landed files hold no records is emptied), appends one ledger row
+    replacing what that file landed before for its arrival day, appends one ledger row
     per pending version and finally appends the ``ingest_csvs`` cursor.
     Returns the number of versions per status.
     """
-    try:
-        ledger = spark.read.parquet(ledger_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    ledger = read_or_none(spark, ledger_path)
+    if ledger is None:
         ledger = spark.createDataFrame([], "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, status STRING")
     plan = read_plan(pending_versions(drops, ledger, run_date)).persist()
     try:

@@ -147,6 +147,7 @@ def channel_rows(
         *([F.sum(F.col("__new").cast("bigint")).alias("__b_new")] if flag else []),
     )
     order_side = oc.join(db, jk, "inner").select(
+        F.lit("orders").alias("side"),
         *scope,
         *keys,
         "order_amount",
@@ -162,6 +163,7 @@ def channel_rows(
     )
     og = oc.groupBy(*jk, *keys).agg(F.count(F.lit(1)).alias("__a"))
     delivery_side = dk.join(og, jk, "inner").select(
+        F.lit("deliveries").alias("side"),
         *scope,
         *keys,
         _null_bigint("order_amount"),

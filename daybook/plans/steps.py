@@ -20,15 +20,12 @@ from daybook.plans.full import channel_daily_stats_full, full_channel_rows, full
 from daybook.plans.incremental import JOB_INPUTS, channel_daily_stats
 from daybook.plans.jobs import read_report
 from daybook.plans.reports import CHANNEL_KEYS, CHANNEL_MEASURES, CHANNEL_REPORT_COLUMNS
+from daybook.schemas import KNOWN_FILES
 from daybook.session import scratch_path
 from daybook.sources.reports import write_report
 from daybook.sources.inbox import candidate_files, file_records, parsed_files, with_text
 from daybook.sources.lake import FIRST_COLUMN, Lake, table_path
-from daybook.sources.runlog import CHANNEL_JOB, append_cursor, latest_runs
-
-# The window the step queries read: the arrival days of one scheduled run.
-STEP_WINDOW = ("2021-09-20", "2021-09-21")
-
+from daybook.sources.runlog import CHANNEL_JOB, KNOWN_JOBS, SCHEDULE_START, append_cursor, cursor_for, latest_runs
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every inbox CSV file, as its header and field values."""
@@ -66,10 +63,10 @@ def consume_once(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def landing_window_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the channel job's inputs landed in one run's arrival window."""
+def landing_window_scan(spark: SparkSession, root: str, run_date: str = "2021-11-30") -> DataFrame:
+    """Rows of the channel job's inputs landed from its cursor to ``run_date``."""
     lake = Lake(spark, root)
-    start, end = (F.lit(d).cast("date") for d in STEP_WINDOW)
+    start, end = F.lit(cursor_for(lake.job_cursors(), CHANNEL_JOB, run_date)), F.lit(run_date).cast("date")
     out = None
     for t in JOB_INPUTS[CHANNEL_JOB]:
         part = (
@@ -140,7 +137,11 @@ def join_orders_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_orders_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The channel report's joined rows in weighted form: ``w`` joined rows per row."""
+    """The channel report's joined rows in weighted form: ``w`` joined rows per row.
+
+    The same joined rows stand there twice: with ``side`` "orders" for the order measures and
+    "deliveries" for the distances. Sum ``w`` over one side to count them.
+    """
     return full_channel_rows(Lake(spark, root))
 
 
@@ -200,10 +201,8 @@ def sort_by_group_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_daily_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Orders of the step window's two arrival days, concatenated with repeats kept."""
-    orders = Lake(spark, root).orders()
-    first, second = (orders.where(F.col("ingest_date") == F.lit(d).cast("date")) for d in STEP_WINDOW)
-    return first.unionByName(second, allowMissingColumns=True)
+    """The orders of all arrival days, one daily batch after the other, repeats kept."""
+    return Lake(spark, root).orders()
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
@@ -244,10 +243,15 @@ def date_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_range(spark: SparkSession, root: str, run_date: str = "2021-11-30") -> DataFrame:
-    """Every arrival day each job's next run on ``run_date`` reads, from its cursor."""
+    """Every arrival day each job's next run on ``run_date`` reads, from its cursor.
+
+    A job that never ran starts with its schedule.
+    """
     end = F.lit(run_date).cast("date")
-    latest = latest_runs(Lake(spark, root).job_cursors(), before=run_date)
-    days = F.when(F.col("cursor_date") <= end, F.sequence(F.col("cursor_date"), end))
+    jobs = spark.createDataFrame([(job,) for job in KNOWN_JOBS], "dag_id STRING")
+    latest = jobs.join(latest_runs(Lake(spark, root).job_cursors(), before=run_date), "dag_id", "full")
+    start = F.coalesce("cursor_date", F.lit(SCHEDULE_START))
+    days = F.when(start <= end, F.sequence(start, end))
     return latest.select("dag_id", F.explode(days).alias("day"))
 
 
@@ -261,11 +265,15 @@ def iso_date_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def table_from_filename(spark: SparkSession, root: str, landing_root: str = "/landing") -> DataFrame:
     """Inbox CSV paths with the table they land in and that table's folder."""
     files = candidate_files(Lake(spark, root).csv_drops())
+    base = landing_root.rstrip("/")
+    landing_path = F.concat(F.lit(f"{base}/unknown/"), F.col("table_name"), F.lit(".parquet"))
+    for stem, (table, _) in KNOWN_FILES.items():
+        landing_path = F.when(F.col("table_name") == stem, F.lit(table_path(base, table))).otherwise(landing_path)
     return files.select(
         "drop_id",
         "path",
         "table_name",
-        F.concat(F.lit(landing_root.rstrip("/") + "/"), F.col("table_name"), F.lit(".parquet")).alias("landing_path"),
+        landing_path.alias("landing_path"),
     )
 
 
@@ -279,7 +287,7 @@ def landing_write(spark: SparkSession, root: str) -> DataFrame:
     ingest.run_ingest(
         spark, lake.csv_drops(), f"{scratch}/ledger", f"{scratch}/landing", f"{scratch}/runlog", ingest.DEFAULT_RUN_DATE
     )
-    return spark.read.parquet(table_path(f"{scratch}/landing", "food_orders"))
+    return Lake(spark, f"{scratch}/landing").orders()
 
 
 def report_write(spark: SparkSession, root: str) -> DataFrame:

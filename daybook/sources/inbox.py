@@ -23,6 +23,9 @@ from daybook.schemas import KNOWN_FILES
 # Top-level inbox CSV file: /lake/<inbox>/<name>.csv
 INBOX_CSV = r"^/lake/[^/]+/[^/]+\.csv$"
 
+# A finite decimal number; a plain cast would also take "12.5d" and "inf".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -89,7 +92,10 @@ def bad_value(row: Column, table_col: Column) -> Column:
             if kind == "string":
                 continue
             v = nullify(field_of(row, _position(name)))
-            per = per | (v.isNotNull() & v.try_cast(kind).isNull())
+            reads = v.try_cast(kind).isNotNull()
+            if kind == "double":
+                reads = reads & v.rlike(NUMBER)
+            per = per | (v.isNotNull() & ~reads)
         cond = F.when(table_col == stem, per).otherwise(cond)
     return cond
 

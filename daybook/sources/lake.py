@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.schemas import KNOWN_FILES
+
 FOOD_ORDERS = "food_orders"
 DELIVERIES = "deliveries"
 PAYMENTS = "payments"
@@ -34,6 +36,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def unknown_path(root: str, name: str) -> str:
+    """Where files of a table the jobs do not know land, whatever they are called."""
+    return table_path(f"{root.rstrip('/')}/unknown", name)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if not any(sign in str(err) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Lake:
     """Access to the tables under one root folder."""
@@ -42,7 +59,19 @@ class Lake:
     root: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """A table; one of the landing tables is empty while no file of it has landed.
+
+        The inbox a landed row came from is left out.
+        """
+        path = table_path(self.root, name)
+        if name not in LANDING_TABLES:
+            return self.spark.read.parquet(path)
+        found = read_or_none(self.spark, path)
+        if found is None:
+            columns = next(c for table, c in KNOWN_FILES.values() if table == name)
+            ddl = ", ".join(f"{c} {kind}" for c, kind in (*columns, ("ingest_date", "date")))
+            return self.spark.createDataFrame([], ddl)
+        return found.drop("inbox")
 
     def orders(self) -> DataFrame:
         return self.table(FOOD_ORDERS)

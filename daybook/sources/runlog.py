@@ -28,7 +28,7 @@ RUNLOG_SCHEMA = "run_seq BIGINT, dag_id STRING, cursor_date STRING, written_at T
 
 
 def _midnight(day: dt.date) -> F.Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def latest_runs(job_cursors: DataFrame, before: dt.date | str | None = None) -> DataFrame:

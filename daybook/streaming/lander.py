@@ -34,21 +34,12 @@ from daybook.plans.ingest import (
     read_plan,
 )
 from daybook.session import scratch_path
-from daybook.sources.lake import stream_source, table_path
+from daybook.sources.lake import read_or_none, stream_source, table_path
 
 # A run date later than any inbox file: the stream reads every version.
 OPEN_END = dt.date(9999, 12, 31)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-
-
 def effective_ledger(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
     """The ledger rows the stream appended, with versions that a later batch
     superseded shown as SUPERSEDED (charset and row_count NULL).
@@ -56,10 +47,10 @@ def effective_ledger(spark: SparkSession, state_root: str, before: int | None =
     Appended rows are never rewritten: each batch writes its own rows and,
     separately, the earlier versions it superseded, both keyed by batch id.
     """
-    rows = _read_or_none(spark, f"{state_root}/ledger")
+    rows = read_or_none(spark, f"{state_root}/ledger")
     if rows is None:
         return None
-    marks = _read_or_none(spark, f"{state_root}/superseded")
+    marks = read_or_none(spark, f"{state_root}/superseded")
     if before is not None:
         rows = rows.where(F.col("batch") < before)
         marks = None if marks is None else marks.where(F.col("batch") < before)

@@ -29,7 +29,8 @@ def test_null_key_fanout_stays_linear(spark):
     rows = channel_rows(orders, channels, deliveries)
     # 4,000,000 pairs, but only one weighted row per order plus one per distinct distance.
     assert rows.count() == N_ORDERS + len(set(distances))
-    assert rows.agg(F.sum("w")).first()[0] == 2 * N_ORDERS * N_DELIVERIES
+    for side in ("orders", "deliveries"):
+        assert rows.where(F.col("side") == side).agg(F.sum("w")).first()[0] == N_ORDERS * N_DELIVERIES
     r = channel_stats(rows).first()
     cents = sorted(round(a * 100) for a in amounts)
     assert r["order_amount_sum"] == pytest.approx(sum(cents) * N_DELIVERIES / 100)

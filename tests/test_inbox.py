@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.plans import ingest
-from daybook.sources.lake import table_path
+from daybook.sources.lake import Lake, table_path, unknown_path
 
 DROPS_DDL = "drop_id BIGINT, path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, content BINARY"
 LEDGER_DDL = (
@@ -122,8 +122,10 @@ def test_lander_replaces_days_keeps_failures_pending_and_reruns_cleanly(spark, t
     assert summary == {"LANDED": 3, "SUPERSEDED": 1, "FAILED": 1}
     ch = _landing_rows(spark, landing, "channels")
     assert sorted((str(r["ingest_date"]), r["channel_id"]) for r in ch.collect()) == [("2021-12-02", 1)]
-    stores = _landing_rows(spark, landing, "stores_orders")
-    assert dict(stores.dtypes) == {"store": "bigint", "amount": "double", "open": "boolean", "ingest_date": "date"}
+    stores = spark.read.parquet(unknown_path(landing, "stores_orders"))
+    assert dict(stores.drop("inbox").dtypes) == {
+        "store": "bigint", "amount": "double", "open": "boolean", "ingest_date": "date"
+    }
     # Rerun with an unchanged inbox: only the failed file is tried again.
     again = ingest.run_ingest(spark, drops_df, ledger, landing, runlog, "2021-12-11")
     assert again == {"FAILED": 1}
@@ -157,3 +159,54 @@ def test_malformed_bytes_fail_the_file_not_the_run(spark, tmp_path):
     status = {r["path"]: r["status"] for r in ingest.ingest_csvs(spark, root).collect()}
     assert status["/lake/in/channels.csv"] == "LANDED"
     assert {status[f"/lake/in{i}/channels.csv"] for i in (2, 3, 4)} == {"FAILED"}
+
+
+def _run(spark, root, drops, landing, ledger, runlog):
+    _write(spark, root, drops)
+    return ingest.run_ingest(spark, spark.read.parquet(table_path(root, "csv_drops")), ledger, landing, runlog, "2021-12-11")
+
+
+def test_a_file_replaces_only_its_own_rows(spark, tmp_path):
+    root, landing, ledger, runlog = (str(tmp_path / n) for n in ("in", "landing", "ledger", "runlog"))
+    one, two = (CHANNEL_HEADER + f"{i},A,MARKETPLACE\n" for i in (1, 2))
+    orders = b"order_id,order_amount\n7,1.5\n"
+    _run(spark, root, [
+        _drop(1, "/lake/north/channels.csv", one.encode(), day=1),
+        _drop(2, "/lake/north/orders.csv", orders, day=1),
+        _drop(3, "/lake/north/couriers.csv", b"zone,Zone,x\n1,2,a\n", day=1),
+    ], landing, ledger, runlog)
+    lake = Lake(spark, landing)
+    couriers = spark.read.parquet(unknown_path(landing, "couriers"))
+    assert {c: couriers.first()[c] for c in ("zone", "Zone_2", "x")} == {"zone": 1, "Zone_2": 2, "x": "a"}
+    _run(spark, root, [
+        _drop(4, "/lake/south/channels.csv", two.encode(), day=1),
+        _drop(5, "/lake/south/food_orders.csv", b"x,y\n1,2\n", day=1),
+        _drop(6, "/lake/north/couriers.csv", b"zone,Zone,x\n", day=1, hour=20),
+    ], landing, ledger, runlog)
+    assert sorted(r.channel_id for r in lake.channels().collect()) == [1, 2]
+    assert [r.order_id for r in lake.orders().collect()] == [7]
+    assert spark.read.parquet(unknown_path(landing, "food_orders")).count() == 1
+    assert spark.read.parquet(unknown_path(landing, "couriers")).count() == 0
+    assert lake.payments().count() == 0 and "payment_method" in lake.payments().columns
+
+
+def test_numbers_must_be_finite_and_plain(spark, tmp_path):
+    root = str(tmp_path / "in")
+    texts = ["12.5", "-3", ".5", "1e3", "12.5d", "inf", "-Infinity", "0x1p3"]
+    _write(spark, root, [_drop(i, f"/lake/a{i}/payments.csv", f"payment_id,payment_amount\n1,{t}\n".encode(), day=1) for i, t in enumerate(texts)])
+    assert [r.valid for r in ingest.csv_file_validation(spark, root).orderBy("drop_id").collect()] == [True] * 4 + [False] * 4
+
+
+def test_infinite_amounts_count_as_missing(spark):
+    from daybook.functions.cents import cents
+
+    rows = spark.createDataFrame([(float("inf"),), (float("-inf"),), (float("nan"),), (None,), (1.005,)], "x double")
+    assert [r[0] for r in rows.select(cents(rows.x)).collect()] == [None, None, None, None, 100]
+
+
+def test_variance_of_a_group_of_very_many_joined_rows(spark):
+    from daybook.operators.stats import cent_stats
+
+    rows = spark.createDataFrame([("g", 100_000, 5 * 10**14), ("g", 300_000, 5 * 10**14), ("one", 5, 1), ("two", -3, 1), ("two", 4, 1)], "k string, c bigint, w bigint")
+    got = {r.k: (r.c_var, r.c_std) for r in cent_stats(rows, ["k"], ["c"]).collect()}
+    assert got == {"g": (1_000_000.0, 1000.0), "one": (None, None), "two": (0.0, 0.05)}
