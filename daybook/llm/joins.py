@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from daybook.session import cut_lineage
 
 
+BROADCAST_ROWS = 10_000
+
+
+def broadcast_small(table: DataFrame) -> DataFrame:
+    """Broadcast a narrow table of few rows; beyond that Spark shuffles for the join."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a BIGINT column so that adaptive execution can split a hot key.
 

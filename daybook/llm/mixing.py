@@ -5,16 +5,14 @@ Everything here is DataFrame expressions; the driver only sees a few sums.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.joins import broadcast_small
 from daybook.session import cut_lineage
 
 BLOCKS = 4096
 STEPS = 64
-BROADCAST_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -83,7 +81,7 @@ def mix_plan(docs: DataFrame, max_repetition: float = 1.5, target_entropy: float
     before = F.expr("sum(tokens) over (partition by s order by order rows between unbounded preceding and current row) - tokens")
     edge = ordered.withColumn("before", before).where("before < rest and before + tokens >= rest")
     edge = cut_lineage(edge.select("s", "block", F.col("order").alias("last_order"), (F.col("rest") - F.col("before")).alias("need")))
-    inside = rows.withColumn("block", _block()).join(_small(edge), ["s", "block"]).groupBy("s", "key", "need").agg(F.sum(word_count(F.col("text"))).alias("tokens"))
+    inside = rows.withColumn("block", _block()).join(broadcast_small(edge), ["s", "block"]).groupBy("s", "key", "need").agg(F.sum(word_count(F.col("text"))).alias("tokens"))
     before = F.expr("sum(tokens) over (partition by s order by key rows between unbounded preceding and current row) - tokens")
     last = inside.withColumn("before", before).where("before < need").groupBy("s").agg(F.max("key").alias("last_key"))
     return cut_lineage(plan.select("s", "weight", "epochs").join(edge.select("s", "last_order"), "s", "left").join(last, "s", "left"))
@@ -102,11 +100,6 @@ def _order(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), "s", epoch.cast("int"), "block")
 
 
-def _small(plan: DataFrame) -> DataFrame:
-    """Broadcast a table of sources while it is small; beyond that Spark shuffles for the join."""
-    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
-
-
 def mix_sources(docs: DataFrame, max_repetition: float = 1.5, target_entropy: float | None = None, budget: int | None = None, seed: int = 42) -> DataFrame:
     """Documents repeated or left out so that sources reach their target token weights.
 
@@ -121,7 +114,7 @@ def mix_sources(docs: DataFrame, max_repetition: float = 1.5, target_entropy: fl
     """
     made = ("epoch", "block_order", "weight")
     keep = [c for c in docs.columns if c.lower() not in made]
-    plan = _small(mix_plan(docs, max_repetition, target_entropy, budget, seed))
+    plan = broadcast_small(mix_plan(docs, max_repetition, target_entropy, budget, seed))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), _source(F.col("source")).alias("s"), _row_key(seed).alias("key"))
     joined = keyed.withColumn("block", _block()).join(plan, "s", "left").withColumn("epochs", F.coalesce("epochs", F.lit(1)))
     order = _order(seed, F.col("epochs"))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.joins import running_sum
+from daybook.llm.joins import broadcast_small, running_sum
 from daybook.llm.tokens import encoder, slices
 from daybook.session import scratch_path
 
@@ -257,7 +257,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.select("part", F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("size"), F.lit(0).alias("every"))
     before = running_sum(sizes, ["every"], "size", "before").drop("every")
     docs = files.mapInArrow(_read, "part int, doc_id bigint, at bigint, n_tokens bigint, ids binary")
-    return docs.join(before, "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return docs.join(broadcast_small(before), "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def coded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
