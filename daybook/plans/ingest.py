@@ -235,6 +235,50 @@ def csv_parse_unknown_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# First match wins; a column without values is text.
+_SHAPES = (("BIGINT", r"^-?[0-9]+$"), ("DOUBLE", r"^-?[0-9]+(\.[0-9]+)?$"), ("BOOLEAN", r"^(True|TRUE|true|False|FALSE|false)$"))
+
+
+def unknown_table_columns(files: DataFrame) -> DataFrame:
+    """Columns of each unknown table over all its files, with one type that fits every value.
+
+    ``files`` are landed ``read_plan`` rows. Types come from the text of all values together, so ``007``
+    stays as it is once another file has text there. The second column of one name is ``<name>.1`` and so on; names
+    compare exactly. Returns ``table_name, column_name, column_type, files, non_nulls, distinct_values``.
+    """
+    earlier = lambda name, i: F.size(F.filter(F.slice("header", 1, i), lambda other: other == name))
+    unique = F.transform("header", lambda name, i: F.when(earlier(name, i) > 0, F.concat_ws(".", name, earlier(name, i))).otherwise(name))
+    columns = files.select("table_name", "drop_id", "rows", F.posexplode(unique).alias("at", "column_name"))
+    key = ["table_name", "column_name"]
+    seen = columns.groupBy(*key).agg(F.count_distinct("drop_id").alias("files"))
+    value = nullify(F.try_element_at(F.col("row"), F.col("at") + 1)).alias("value")
+    values = columns.select(*key, "at", F.explode("rows").alias("row")).select(*key, value).where("value is not null")
+    values = values.groupBy(*key, "value").count()
+    v = F.col("value")
+    fits = {kind: v.rlike(shape) for kind, shape in _SHAPES}
+    fits["BIGINT"] = fits["BIGINT"] & v.try_cast("bigint").isNotNull()
+    types = values.groupBy(*key).agg(F.sum("count").alias("non_nulls"), *[F.bool_and(fit).alias(kind) for kind, fit in fits.items()])
+    chosen = F.coalesce(*[F.when(F.col(kind), F.lit(kind)) for kind in fits], F.lit("STRING"))
+    types = types.select(*key, "non_nulls", chosen.alias("column_type"))
+    same = F.when(F.col("column_type") == "STRING", v)
+    for kind in fits:
+        typed = v.try_cast(kind) + F.lit(0.0) if kind == "DOUBLE" else v.try_cast(kind)
+        same = F.when(F.col("column_type") == kind, typed.cast("string")).otherwise(same)
+    distinct = values.join(types, key).groupBy(*key).agg(F.count_distinct(same).alias("distinct_values"))
+    none = F.lit(0).cast("bigint")
+    return seen.join(types, key, "left").join(distinct, key, "left").select(
+        *key, F.coalesce("column_type", F.lit("STRING")).alias("column_type"), "files",
+        F.coalesce("non_nulls", none).alias("non_nulls"), F.coalesce("distinct_values", none).alias("distinct_values"),
+    )
+
+
+def unknown_tables_readback(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Columns and types of the tables that the second inbox brings, each read as one table over all days."""
+    nothing = spark.createDataFrame([], "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, status STRING")
+    plan = read_plan(pending_versions(Lake(spark, root).table("other_drops"), nothing, run_date))
+    return unknown_table_columns(plan.where((F.col("status") == LANDED) & ~F.col("table_name").isin(*KNOWN_FILES)))
+
+
 # ---------------------------------------------------------------- the run
 
 

@@ -210,3 +210,21 @@ def test_variance_of_a_group_of_very_many_joined_rows(spark):
     rows = spark.createDataFrame([("g", 100_000, 5 * 10**14), ("g", 300_000, 5 * 10**14), ("one", 5, 1), ("two", -3, 1), ("two", 4, 1)], "k string, c bigint, w bigint")
     got = {r.k: (r.c_var, r.c_std) for r in cent_stats(rows, ["k"], ["c"]).collect()}
     assert got == {"g": (1_000_000.0, 1000.0), "one": (None, None), "two": (0.0, 0.05)}
+
+
+def test_unknown_tables_get_one_type_per_column_over_all_files(spark, tmp_path):
+    root = str(tmp_path / "in")
+    drops = [
+        _drop(1, "/lake/a/hubs.csv", b"zone,n,n,open,none\n007,1,1.50,true,\n8,2,1.5,False,NA\n", day=1),
+        _drop(2, "/lake/b/hubs.csv", b"zone,n,N\nA1,01,x\n", day=2),
+        _drop(3, "/lake/b/hubs.csv", b"zone,late\n", day=3),
+        _drop(4, "/lake/b/hubs.csv", b"zone\n1,2\n", day=4),
+        _drop(5, "/lake/b/food_orders.csv", b"x\n1\n", day=4),
+    ]
+    spark.createDataFrame(drops, DROPS_DDL).write.parquet(table_path(root, "other_drops"))
+    got = {tuple(r) for r in ingest.unknown_tables_readback(spark, root).collect()}
+    assert got == {
+        ("hubs", "zone", "STRING", 3, 3, 3), ("hubs", "n", "BIGINT", 2, 3, 2), ("hubs", "n.1", "DOUBLE", 1, 2, 1),
+        ("hubs", "N", "STRING", 1, 1, 1), ("hubs", "open", "BOOLEAN", 1, 2, 2), ("hubs", "none", "STRING", 1, 0, 0),
+        ("hubs", "late", "STRING", 1, 0, 0), ("food_orders", "x", "BIGINT", 1, 1, 1),
+    }
