@@ -16,22 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# US layout: groups are month, day, year.
+# US layout: month, day, year.
 US_MOMENT = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
 )
-# ISO layout: groups are year, month, day.
+# ISO layout: year, month, day.
 ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
 def moment_date(text: Column) -> Column:
     """The DATE a creation text names, or NULL when it does not read.
 
-    A whole-text match is rewritten to ``year-month-day`` and read with a
-    strict date parser, which rejects month 13 and 30 February.
+    The day of a whole-text match is read with a strict date parser, which
+    rejects month 13 and 30 February.
     """
-    us = F.try_to_date(F.regexp_replace(text, US_MOMENT, "$3-$1-$2"), "yyyy-M-d")
-    iso = F.try_to_date(F.regexp_replace(text, ISO_MOMENT, "$1-$2-$3"), "yyyy-M-d")
+    day = F.substring_index(text, " ", 1)
+    us = F.try_to_date(day, "M/d/yyyy")
+    iso = F.try_to_date(day, "yyyy-MM-dd")
     return F.when(text.rlike(US_MOMENT), us).when(text.rlike(ISO_MOMENT), iso)
 
 

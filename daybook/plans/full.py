@@ -28,8 +28,8 @@ from daybook.plans.reports import (
 from daybook.sources.lake import Lake
 
 
-def full_channel_rows(lake: Lake) -> DataFrame:
-    return channel_rows(lake.orders(), latest_channels(lake.channels()), lake.deliveries())
+def full_channel_rows(lake: Lake, by_channel: bool = False) -> DataFrame:
+    return channel_rows(lake.orders(), latest_channels(lake.channels()), lake.deliveries(), by_channel=by_channel)
 
 
 def full_payment_rows(lake: Lake) -> DataFrame:
@@ -65,7 +65,7 @@ def payment_daily_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 def channel_id_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Channel report per business day and individual channel (with its type)."""
     keys = [*CHANNEL_KEYS[:4], "channel_id", "channel_type"]
-    rows = full_channel_rows(Lake(spark, root))
+    rows = full_channel_rows(Lake(spark, root), by_channel=True)
     return channel_stats(rows, keys=keys).select(*keys, *stat_columns(CHANNEL_MEASURES))
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
 from daybook.operators.dimension import latest_channels
+from daybook.operators.keys import KEY, null_safe_key
 from daybook.operators.stats import stat_columns
 from daybook.plans.full import channel_daily_stats_full, payment_daily_stats_full
 from daybook.plans.reports import (
@@ -42,6 +43,11 @@ from daybook.plans.reports import (
     PAYMENT_REPORT_COLUMNS,
     channel_rows,
     channel_stats,
+    dated_orders,
+    delivered,
+    orders_of_days,
+    orders_with_type,
+    paid,
     payment_rows,
     payment_stats,
 )
@@ -124,29 +130,79 @@ def payment_daily_stats(spark: SparkSession, root: str, run_date="2021-11-30") -
 # ---------------------------------------------------------------- restatement
 
 
-def _flagged(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return df.where(F.col("ingest_date") <= F.lit(end)).withColumn("__landed_new", _between(start, end))
+NEW = "__landed_new"
 
 
-def restate_channel_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
-    """Weighted channel rows over rows landed up to ``end``, flagged new when
-    any of their rows landed in ``[start, end]``."""
-    ch = latest_channels(lake.channels().where(F.col("ingest_date") <= F.lit(end)))
-    ch = ch.withColumn("__landed_new", _between(start, end))
-    return channel_rows(
-        _flagged(lake.orders(), start, end), ch, _flagged(lake.deliveries(), start, end), flag="__landed_new"
+def _landed(df: DataFrame, end: dt.date) -> DataFrame:
+    return df.where(F.col("ingest_date") <= F.lit(end))
+
+
+def _new_count(start: dt.date, end: dt.date) -> Column:
+    return F.count_if(_between(start, end))
+
+
+def channel_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+    """Business days with joined channel-report rows that contain a row landed in ``[start, end]``.
+
+    ``new_rows`` counts them. A channel without a type is in no report, but its orders' days are
+    touched when its row is new: it may have had a type before.
+    """
+    new = _between(start, end)
+    ch = latest_channels(_landed(lake.channels(), end)).select(
+        F.col("channel_id").cast("bigint").alias("channel_id"), "channel_type", new.alias("__channel_new")
+    ).where(F.col("channel_type").isNotNull() | F.col("__channel_new"))
+    columns = [F.col("channel_id").cast("bigint").alias("channel_id"), *null_safe_key("delivery_order_id"), new.alias(NEW)]
+    # Orders are counted per key and day first, so a key shared by many costs one row a day.
+    is_new = F.col(NEW) | F.col("__channel_new")
+    o = (
+        orders_with_type(_landed(lake.orders(), end), ch, columns)
+        .groupBy(*KEY, *DAY)
+        .agg(F.count_if(is_new).alias("__new"), F.count_if(~is_new).alias("__old"))
     )
+    d = (
+        delivered(_landed(lake.deliveries(), end))
+        .groupBy(*null_safe_key("delivery_order_id"))
+        .agg(F.count(F.lit(1)).alias("__b"), _new_count(start, end).alias("__b_new"))
+    )
+    return _days_with_new_rows(o.join(d, list(KEY)))
+
+
+def payment_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+    """Business days with joined payment-report rows that contain a row landed in ``[start, end]``, and their count."""
+    o = (
+        dated_orders(_landed(lake.orders(), end), [*null_safe_key("payment_order_id"), _between(start, end).alias(NEW)])
+        .groupBy(*KEY, *DAY)
+        .agg(F.count_if(NEW).alias("__new"), F.count_if(~F.col(NEW)).alias("__old"))
+    )
+    p = (
+        paid(_landed(lake.payments(), end))
+        .groupBy(*null_safe_key("payment_order_id"))
+        .agg(F.count(F.lit(1)).alias("__b"), _new_count(start, end).alias("__b_new"))
+    )
+    return _days_with_new_rows(o.join(p, list(KEY)))
+
+
+def _days_with_new_rows(counts: DataFrame) -> DataFrame:
+    pairs = F.col("__new") * F.col("__b") + F.col("__old") * F.col("__b_new")
+    return counts.groupBy(*DAY).agg(F.sum(pairs).alias("new_rows")).where(F.col("new_rows") > 0)
+
+
+def restated_channel_days(lake: Lake, days: DataFrame, end: dt.date) -> DataFrame:
+    """The channel report of ``days`` (any of year, month, day and date) from all rows landed up to ``end``."""
+    ch = latest_channels(_landed(lake.channels(), end))
+    orders = orders_of_days(_landed(lake.orders(), end), days)
+    return channel_stats(channel_rows(orders, ch, _landed(lake.deliveries(), end))).select(*CHANNEL_REPORT_COLUMNS)
 
 
-def restate_payment_rows(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
-    """Weighted payment rows over rows landed up to ``end``, flagged new when
-    any of their rows landed in ``[start, end]``."""
-    return payment_rows(_flagged(lake.orders(), start, end), _flagged(lake.payments(), start, end), flag="__landed_new")
+def restated_payment_days(lake: Lake, days: DataFrame, end: dt.date) -> DataFrame:
+    """The payment report of ``days`` (any of year, month, day and date) from all rows landed up to ``end``."""
+    orders = orders_of_days(_landed(lake.orders(), end), days)
+    return payment_stats(payment_rows(orders, _landed(lake.payments(), end))).select(*PAYMENT_REPORT_COLUMNS)
 
 
-def touched_days(rows: DataFrame) -> DataFrame:
-    """Business days with at least one joined row containing a new input row."""
-    return rows.groupBy(*DAY).agg(F.sum("w_new").alias("new_rows")).where(F.col("new_rows") > 0)
+def collected_days(spark: SparkSession, days: DataFrame) -> DataFrame:
+    """``days`` computed once and held as a small local table: its rows are bounded by the calendar."""
+    return spark.createDataFrame(days.collect(), days.schema)
 
 
 def channel_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.date | None = None) -> DataFrame:
@@ -154,9 +210,8 @@ def channel_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.
     lake = Lake(spark, root)
     end = as_date(run_date)
     start = cursor or cursor_for(lake.job_cursors(), CHANNEL_JOB, end)
-    rows = restate_channel_rows(lake, start, end)
-    days = touched_days(rows).select(*DAY)
-    return channel_stats(rows.join(days, list(DAY), "left_semi")).select(*CHANNEL_REPORT_COLUMNS)
+    days = collected_days(spark, channel_touched_days(lake, start, end).select(*DAY))
+    return restated_channel_days(lake, days, end)
 
 
 def payment_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.date | None = None) -> DataFrame:
@@ -164,9 +219,8 @@ def payment_restate_report(spark: SparkSession, root: str, run_date, cursor: dt.
     lake = Lake(spark, root)
     end = as_date(run_date)
     start = cursor or cursor_for(lake.job_cursors(), PAYMENT_JOB, end)
-    rows = restate_payment_rows(lake, start, end)
-    days = touched_days(rows).select(*DAY)
-    return payment_stats(rows.join(days, list(DAY), "left_semi")).select(*PAYMENT_REPORT_COLUMNS)
+    days = collected_days(spark, payment_touched_days(lake, start, end).select(*DAY))
+    return restated_payment_days(lake, days, end)
 
 
 def channel_daily_stats_restate(spark: SparkSession, root: str, run_date="2021-11-30") -> DataFrame:
@@ -184,9 +238,9 @@ def restate_touched_days(spark: SparkSession, root: str, run_date="2021-11-30")
     lake = Lake(spark, root)
     end = as_date(run_date)
     out = []
-    for job, build in ((CHANNEL_JOB, restate_channel_rows), (PAYMENT_JOB, restate_payment_rows)):
+    for job, build in ((CHANNEL_JOB, channel_touched_days), (PAYMENT_JOB, payment_touched_days)):
         start = cursor_for(lake.job_cursors(), job, end)
-        out.append(touched_days(build(lake, start, end)).select(F.lit(job).alias("dag_id"), *DAY, "new_rows"))
+        out.append(build(lake, start, end).select(F.lit(job).alias("dag_id"), *DAY, "new_rows"))
     return out[0].unionByName(out[1])
 
 

@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
 from daybook.plans import incremental as inc
-from daybook.plans.reports import (
-    CHANNEL_REPORT_COLUMNS,
-    PAYMENT_REPORT_COLUMNS,
-    channel_stats,
-    payment_stats,
-)
-from daybook.sources.lake import Lake
+from daybook.plans import full
+from daybook.session import scratch_path
+from daybook.sources.lake import Lake, read_or_none
 from daybook.sources.reports import PARTITION_COLUMNS, write_report
 from daybook.sources.runlog import CHANNEL_JOB, PAYMENT_JOB, SCHEDULE_START, append_cursor, cursor_for
 
@@ -53,10 +49,25 @@ def job_cursor(spark: SparkSession, runlog_path: str, job: str, run_date) -> dt.
     return SCHEDULE_START if log is None else cursor_for(log, job, run_date)
 
 
-def _restate_rows(lake: Lake, job: str, start: dt.date, end: dt.date) -> DataFrame:
-    if job == CHANNEL_JOB:
-        return inc.restate_channel_rows(lake, start, end)
-    return inc.restate_payment_rows(lake, start, end)
+def _rewrite_days(spark: SparkSession, report: DataFrame, report_path: str, days: set[tuple]) -> int:
+    """Write ``report`` and clear those of ``days`` (year, month, day) it has no rows for.
+
+    The report is computed once, into a scratch table; returns how many partitions it fills.
+    """
+    held = scratch_path(spark, "report")
+    report.write.parquet(held)
+    report = spark.read.schema(report.schema).parquet(held)
+    filled = {tuple(r) for r in report.select(*PARTITION_COLUMNS).distinct().collect()}
+    write_report(report, report_path, clear_days=sorted(days - filled))
+    return len(filled)
+
+
+def _written_days(spark: SparkSession, report_path: str) -> set[tuple]:
+    """Days (year, month, day) that hold rows in a written report; none when there is no report yet."""
+    found = read_or_none(spark, report_path)
+    if found is None:
+        return set()
+    return {tuple(int(v) for v in r) for r in found.select(*PARTITION_COLUMNS).distinct().collect()}
 
 
 def run_report_job(
@@ -73,8 +84,8 @@ def run_report_job(
     ``window`` mode reproduces the scheduled run: it reads the arrival window
     since the cursor, is skipped (and says so) when an input has no row in the
     window, and still advances the cursor. ``restate`` mode recomputes every
-    report partition touched by rows landed since the cursor from all history
-    and advances the cursor only after the write.
+    report partition touched by rows landed since the cursor from all history,
+    clears those left without rows, and advances the cursor only after the write.
     """
     if job not in (CHANNEL_JOB, PAYMENT_JOB):
         raise ValueError(f"unknown report job {job!r}")
@@ -82,8 +93,6 @@ def run_report_job(
     end = as_date(run_date)
     start = job_cursor(spark, runlog_path, job, end)
     outcome = RunOutcome(job, end, start, mode)
-    stats = channel_stats if job == CHANNEL_JOB else payment_stats
-    columns = CHANNEL_REPORT_COLUMNS if job == CHANNEL_JOB else PAYMENT_REPORT_COLUMNS
     if mode == WINDOW:
         outcome.missing = inc.missing_inputs(lake, inc.JOB_INPUTS[job], start, end)
         if outcome.missing:
@@ -91,17 +100,20 @@ def run_report_job(
         else:
             build = inc.channel_window_report if job == CHANNEL_JOB else inc.payment_window_report
             report = build(spark, lake_root, end, cursor=start)
-            write_report(report, report_path)
-            outcome.days_written = report.select(*PARTITION_COLUMNS).distinct().count()
+            outcome.days_written = _rewrite_days(spark, report, report_path, set())
     elif mode == RESTATE:
-        rows = _restate_rows(lake, job, start, end)
         # Whole report partitions are recomputed: a partition (year, month,
         # day) can hold rows of several creation dates, and an untouched
         # date in a touched partition must survive the overwrite.
-        parts = inc.touched_days(rows).select(*PARTITION_COLUMNS).distinct()
-        report = stats(rows.join(parts, list(PARTITION_COLUMNS), "left_semi")).select(*columns)
-        write_report(report, report_path)
-        outcome.days_written = parts.count()
+        touched, restated = (
+            (inc.channel_touched_days, inc.restated_channel_days)
+            if job == CHANNEL_JOB
+            else (inc.payment_touched_days, inc.restated_payment_days)
+        )
+        days = inc.collected_days(spark, touched(lake, start, end).select(*PARTITION_COLUMNS).distinct())
+        outcome.days_written = _rewrite_days(
+            spark, restated(lake, days, end), report_path, {tuple(r) for r in days.collect()}
+        )
     else:
         raise ValueError(f"unknown mode {mode!r}")
     append_cursor(spark, runlog_path, job, end)
@@ -118,12 +130,29 @@ def run_replay_job(
     last=inc.REPLAY_LAST,
 ) -> int:
     """Rebuild a report as the daily window runs from ``first`` to ``last``
-    would leave it, write it, and leave the cursor at ``last``."""
+    would leave it, write it, clear all other days, and leave the cursor at ``last``.
+
+    Returns how many days the report holds."""
     build = inc.channel_replay_report if job == CHANNEL_JOB else inc.payment_replay_report
     report = build(spark, lake_root, first, last).drop(inc.RUN_DATE)
-    write_report(report, report_path)
+    days = _rewrite_days(spark, report, report_path, _written_days(spark, report_path))
     append_cursor(spark, runlog_path, job, last)
-    return report.select(*PARTITION_COLUMNS).distinct().count()
+    return days
+
+
+def run_full_job(spark: SparkSession, lake_root: str, report_path: str, job: str) -> tuple[int, int]:
+    """Write ``job``'s report recomputed from every landed row, replacing the days it holds.
+
+    Returns how many days were written, and how many joined rows were left out because their
+    creation text does not read.
+    """
+    build, unreadable = (
+        (full.channel_daily_stats_full, full.channel_unreadable_count)
+        if job == CHANNEL_JOB
+        else (full.payment_daily_stats_full, full.payment_unreadable_count)
+    )
+    days = _rewrite_days(spark, build(spark, lake_root), report_path, set())
+    return days, unreadable(spark, lake_root).first()["rows"]
 
 
 def read_report(spark: SparkSession, report_path: str, columns) -> DataFrame:

@@ -139,8 +139,9 @@ def join_orders_channels(spark: SparkSession, root: str) -> DataFrame:
 def join_orders_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """The channel report's joined rows in weighted form: ``w`` joined rows per row.
 
-    The same joined rows stand there twice: with ``side`` "orders" for the order measures and
-    "deliveries" for the distances. Sum ``w`` over one side to count them.
+    Joined rows of ordinary keys stand there once, with ``side`` "pairs". Those of hot keys stand there
+    twice: as "orders" for the order measures and as "deliveries" for the distances. To count the joined
+    rows, sum ``w`` where ``side`` is not "deliveries".
     """
     return full_channel_rows(Lake(spark, root))
 
