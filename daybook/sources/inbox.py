@@ -13,7 +13,7 @@ with its file's header, and no step needs a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import charset as cs
@@ -27,6 +27,36 @@ INBOX_CSV = r"^/lake/[^/]+/[^/]+\.csv$"
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of real inbox folders as ``csv_drops`` rows.
+
+    Every folder directly under ``folder`` is an inbox, and the files directly in it whose names end in
+    ``.csv`` are listed, with paths ``/lake/<inbox>/<name>``. A folder without such a file gives no rows.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(folder)
+    )
+    inbox, name = F.element_at(F.split("path", "/"), -2), F.element_at(F.split("path", "/"), -1)
+    depth = F.size(F.split("path", "/"))
+    top = F.size(F.split(F.lit(_full_path(spark, folder)), "/"))
+    return files.where(depth == top + 2).select(
+        F.xxhash64("path", "modificationTime", "length").alias("drop_id"),
+        F.concat_ws("/", F.lit("/lake"), inbox, name).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
+def _full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark names it in file paths, with its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from daybook.plans import audits, full, incremental, ingest
+from daybook.plans import audits, facts, full, incremental, ingest
 from tests.helpers import differing_cells, duckdb_result, multiset
 
 SQL = Path(full.__file__).resolve().parent / "sql"
@@ -27,6 +27,7 @@ CASES = [
     (audits.duplicate_landed_rows, "repeated_landed_rows.sql", ["table_name"]),
     (audits.resent_orders, "orders_landed_more_than_once.sql", ["order_id"]),
     (audits.channel_type_changes, "channel_type_changes.sql", ["channel_id", "ingest_date"]),
+    (facts.order_facts, "current_orders.sql", ["order_id"]),
     (audits.latest_channels_report, "current_channel_rows.sql", ["channel_id"]),
     (audits.late_order_arrivals, "arrival_lag_per_day.sql", ["ingest_date"]),
     (audits.landing_inventory, "landed_rows_per_day.sql", ["table_name", "ingest_date"]),
