@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: runs of unquoted characters other than line breaks, or quoted
-# sections (which may contain anything, a doubled quote standing for one).
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+")++'
+# A quote opens a quoted section only at the start of a field; one elsewhere is text, as in 5" GRILL.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf"(?:{QUOTED})?+[^,\r\n]*+"
+# One record: its fields with the commas between them.
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 # One field, each preceded by a comma (the record is prefixed with one).
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = rf",({_FIELD})"
+# A field that starts with a quoted section: the section's text and what follows it.
+_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 # Field values that mean a missing value, after unquoting.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
@@ -30,9 +34,9 @@ def records(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _PARTS, 1), F.lit('""'), F.lit('"'))
+    whole = F.concat(inner, F.regexp_extract(field, _PARTS, 2))
+    return F.when(field.startswith('"') & field.rlike(_PARTS), whole).otherwise(field)
 
 
 def fields(record: Column) -> Column:
