@@ -1,7 +1,7 @@
 """Join keys on which NULL matches NULL.
 
 The reports join orders to deliveries and payments with NULL keys matching
-each other, as the original pandas merges did. Splitting a key into a value
+each other. Splitting a key into a value
 column and an is-NULL flag turns that into a plain equi-join, so Spark can
 hash-partition on it.
 
