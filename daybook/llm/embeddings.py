@@ -10,13 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.joins import components, join_split
+from daybook.llm.joins import broadcast_small, components, join_split
 from daybook.session import cut_lineage
 
 SEED = 7
 FOLDS = 3
 TABLES = 6
 CELL = 48
+WHOLE = 512
 NEAREST = 6
 ROUNDS = 6
 AUDITED = 300
@@ -36,18 +37,29 @@ def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[["node", "label"]].assign(unit=units).dropna(subset=["unit"])
 
 
-def _cells(tables: range, bits: int):
-    """Place each vector in one of ``2 ** bits`` cells between random planes, for every table."""
+def _sized(units: DataFrame, whole: int) -> DataFrame:
+    """Add ``kind``, which vectors of one label and length share, how ``many`` these are, and ``bits``.
+
+    That many random planes leave about ``CELL`` vectors of the kind in a cell; up to ``whole`` vectors stay in one cell.
+    """
+    units = units.select("node", "label", "unit", F.xxhash64("label", F.octet_length("unit")).alias("kind"))
+    counts = units.groupBy("kind").agg(F.count("*").alias("many"))
+    bits = F.when(F.col("many") <= whole, 0).otherwise(F.ceil(F.log2(F.col("many") / CELL))).cast("int")
+    return cut_lineage(join_split(units, broadcast_small(counts), "kind").withColumn("bits", bits))
+
+
+def _cells(tables: range):
+    """Place each vector in one of its label's ``2 ** bits`` cells between random planes, for every table."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for table in tables:
                 cells = []
-                for unit in rows["unit"]:
+                for unit, bits in zip(rows["unit"], rows["bits"].tolist()):
                     x = np.frombuffer(unit, "<f8")
                     planes = _planes(table, bits, len(x))
                     cells.append(hash((table, len(x), int((planes @ x > 0) @ (1 << np.arange(bits))))))
-                yield rows.assign(cell=np.array(cells, dtype=np.int64))
+                yield rows.drop(columns="bits").assign(cell=np.array(cells, dtype=np.int64))
 
     return run
 
@@ -62,8 +74,8 @@ def _planes(table: int, bits: int, size: int) -> np.ndarray:
     return _drawn[key]
 
 
-def _in_cells(units: DataFrame, tables: range, bits: int) -> DataFrame:
-    placed = units.select("node", "label", "unit").mapInPandas(_cells(tables, bits), "node bigint, label string, unit binary, cell bigint")
+def _in_cells(units: DataFrame, tables: range) -> DataFrame:
+    placed = units.select("node", "label", "unit", "bits").mapInPandas(_cells(tables), "node bigint, label string, unit binary, cell bigint")
     return placed.withColumn("cell", F.xxhash64("cell", "label"))
 
 
@@ -74,7 +86,7 @@ def _dot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.drop(columns=["unit", "other"]).assign(cosine=np.array(found, dtype=float))
 
 
-def fold(units: DataFrame, bits: int, threshold: float) -> DataFrame:
+def fold(units: DataFrame, threshold: float) -> DataFrame:
     """``node, head, cosine``: gather copies around a head, at half the linking angle or less.
 
     Any two vectors of such a ball are linked by the triangle inequality, so a ball of any size needs no pairs.
@@ -82,9 +94,9 @@ def fold(units: DataFrame, bits: int, threshold: float) -> DataFrame:
     ball try again in other cells, and in the end stand alone.
     """
     half = math.cos(math.acos(threshold) / 2) + SLACK
-    left, balls = units, None
+    left, balls = _sized(units, CELL), None
     for table in range(FOLDS):
-        placed = _in_cells(left, range(table, table + 1), bits)
+        placed = _in_cells(left, range(table, table + 1))
         heads = placed.groupBy("cell").agg(F.min(F.struct("node", "unit")).alias("first")).select("cell", F.col("first.node").alias("head"), F.col("first.unit").alias("other"))
         met = join_split(placed, heads, "cell").select("node", "head", "unit", "other").where("node <> head")
         near = cut_lineage(met.mapInPandas(_dot, "node bigint, head bigint, cosine double").where(F.col("cosine") >= half))
@@ -123,10 +135,10 @@ def _best(lists: DataFrame, floor: float) -> DataFrame:
     return lists.distinct().withColumn("rank", rank).where((F.col("rank") <= NEAREST) | (F.col("cosine") >= floor)).drop("rank")
 
 
-def neighbour_graph(units: DataFrame, bits: int, floor: float) -> DataFrame:
-    """NN-descent: pairs ``node, near, cosine`` of one label with a cosine of at least ``floor``.
+def neighbour_graph(units: DataFrame, floor: float) -> DataFrame:
+    """Pairs ``node, near, cosine`` of one label with a cosine of at least ``floor``.
 
-    Lists start from random cells. In each round every node introduces its neighbours, and those it is a neighbour of,
+    Labels of up to ``WHOLE`` vectors are compared pair by pair, larger ones by NN-descent. Its lists start from random cells. In each round every node introduces its neighbours, and those it is a neighbour of,
     to each other. It ends when a round finds no new pair above ``floor`` and an audit of a few hundred nodes against
     all vectors finds nothing missing; otherwise further random cells join in.
     """
@@ -137,7 +149,12 @@ def neighbour_graph(units: DataFrame, bits: int, floor: float) -> DataFrame:
         dealt = df.select(spot.alias("spot"), "node", "unit").withColumn("share", F.pmod("spot", F.lit(shares)))
         return dealt.groupBy("share").applyInPandas(lambda rows: _closest(rows, floor), LISTS)
 
-    lists = cut_lineage(_best(closest(_in_cells(units, range(TABLES), bits), "cell"), floor))
+    units = _sized(units, WHOLE)
+    exact = cut_lineage(closest(_in_cells(units.where("bits = 0"), range(1)), "cell").where(F.col("cosine") >= floor))
+    units = units.where("bits > 0")
+    if units.isEmpty():
+        return exact
+    lists = cut_lineage(_best(closest(_in_cells(units, range(TABLES)), "cell"), floor))
     close = lists.where(F.col("cosine") >= floor).count()
     vectors = units.select(F.col("node").alias("near"), "label", "unit")
     for number in range(1, ROUNDS + 1):
@@ -149,11 +166,11 @@ def neighbour_graph(units: DataFrame, bits: int, floor: float) -> DataFrame:
             missing = _audit(units, lists, floor)
             if missing.isEmpty():
                 break
-            more = closest(_in_cells(units, range(number * TABLES, (number + 1) * TABLES), bits), "cell")
+            more = closest(_in_cells(units, range(number * TABLES, (number + 1) * TABLES)), "cell")
             lists = cut_lineage(_best(lists.union(missing).union(more), floor))
             found = -1
         close = found
-    return lists.where(F.col("cosine") >= floor)
+    return exact.union(lists.where(F.col("cosine") >= floor))
 
 
 def _audit(units: DataFrame, lists: DataFrame, floor: float) -> DataFrame:
@@ -189,14 +206,12 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.xxhash64("vec_id", "label", "embedding").alias("node"), F.col("label").cast("string").alias("label"), F.col("embedding").alias("vector"))
     usable = rows.where("label is not null and vector is not null").dropDuplicates(["node"]).select("node", "label", F.col("vector").cast("array<double>").alias("vector"))
     units = cut_lineage(usable.mapInPandas(_unit, "node bigint, label string, unit binary"))
-    most = units.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, most) / CELL)))
-    balls = fold(units, bits, threshold)
+    balls = fold(units, threshold)
     angle = F.acos(F.least("cosine", F.lit(1.0)))
     heads = cut_lineage(balls.groupBy("head").agg(F.count("*").alias("size"), F.max(angle).alias("radius")))
     widest, reach = heads.agg(F.max("radius")).first()[0] or 0.0, math.acos(threshold)
     single = units.join(heads.select(F.col("head").alias("node")), "node", "left_semi")
-    graph = neighbour_graph(single, bits, math.cos(min(math.pi, reach + 2 * widest)) - SLACK)
+    graph = neighbour_graph(single, math.cos(min(math.pi, reach + 2 * widest)) - SLACK)
     a, b = (heads.select(F.col("head").alias(k), F.col("size").alias(f"{k}_size"), F.col("radius").alias(f"{k}_radius")) for k in ("node", "near"))
     pairs = graph.select(F.least("node", "near").alias("node"), F.greatest("node", "near").alias("near"), "cosine").dropDuplicates(["node", "near"])
     pairs = join_split(join_split(pairs, a, "node"), b, "near")
