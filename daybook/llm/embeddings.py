@@ -19,8 +19,8 @@ TABLES = 6
 CELL = 48
 WHOLE = 512
 NEAREST = 6
-ROUNDS = 6
-AUDITED = 300
+AUDITED = 200
+CHUNK = 2048
 LISTS = "node bigint, near bigint, cosine double"
 SLACK = 1e-9
 
@@ -132,15 +132,17 @@ def _closest(rows: pd.DataFrame, floor: float) -> pd.DataFrame:
 def _best(lists: DataFrame, floor: float) -> DataFrame:
     """Keep each node's nearest few; a list full of close neighbours grows to hold all above ``floor``."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "near"))
-    return lists.distinct().withColumn("rank", rank).where((F.col("rank") <= NEAREST) | (F.col("cosine") >= floor)).drop("rank")
+    lists = lists.groupBy("node", "near").agg(F.max("cosine").alias("cosine"))
+    return lists.withColumn("rank", rank).where((F.col("rank") <= NEAREST) | (F.col("cosine") >= floor)).drop("rank")
 
 
 def neighbour_graph(units: DataFrame, floor: float) -> DataFrame:
     """Pairs ``node, near, cosine`` of one label with a cosine of at least ``floor``.
 
-    Labels of up to ``WHOLE`` vectors are compared pair by pair, larger ones by NN-descent. Its lists start from random cells. In each round every node introduces its neighbours, and those it is a neighbour of,
-    to each other. It ends when a round finds no new pair above ``floor`` and an audit of a few hundred nodes against
-    all vectors finds nothing missing; otherwise further random cells join in.
+    Labels of up to ``WHOLE`` vectors are compared pair by pair, larger ones by NN-descent. Its lists start from random cells.
+    In each round every node introduces its neighbours, and those it is a neighbour of, to each other. Once a round finds no new pair above
+    ``floor``, further random cells and an audit look for pairs that the lists lack. It ends only when these find none either; every
+    other turn adds pairs, so it does end.
     """
     shares = max(1, units.count() // 500)
 
@@ -155,41 +157,46 @@ def neighbour_graph(units: DataFrame, floor: float) -> DataFrame:
     if units.isEmpty():
         return exact
     lists = cut_lineage(_best(closest(_in_cells(units, range(TABLES)), "cell"), floor))
-    close = lists.where(F.col("cosine") >= floor).count()
     vectors = units.select(F.col("node").alias("near"), "label", "unit")
-    for number in range(1, ROUNDS + 1):
+    close, found, table = -1, lists.where(F.col("cosine") >= floor).count(), TABLES
+    while found > close:
+        close = found
         both = lists.select("node", "near").union(lists.select("near", "node")).union(lists.select("node", "node")).distinct()
         pairs = join_split(both, vectors, "near").select(F.col("node").alias("host"), F.col("near").alias("node"), "label", "unit")
         lists = cut_lineage(_best(lists.union(closest(pairs, "host")), floor))
         found = lists.where(F.col("cosine") >= floor).count()
         if found == close:
-            missing = _audit(units, lists, floor)
-            if missing.isEmpty():
-                break
-            more = closest(_in_cells(units, range(number * TABLES, (number + 1) * TABLES)), "cell")
-            lists = cut_lineage(_best(lists.union(missing).union(more), floor))
-            found = -1
-        close = found
+            more = closest(_in_cells(units, range(table, table + TABLES)), "cell")
+            lists = cut_lineage(_best(lists.union(more).union(_audit(units, lists, floor, table)), floor))
+            found, table = lists.where(F.col("cosine") >= floor).count(), table + TABLES
     return exact.union(lists.where(F.col("cosine") >= floor))
 
 
-def _audit(units: DataFrame, lists: DataFrame, floor: float) -> DataFrame:
-    """Pairs above ``floor`` that the lists lack, for a sample of nodes compared with every vector."""
-    share = min(1.0, AUDITED / max(1, units.count()))
-    sample = units.where(F.pmod(F.xxhash64(F.lit(SEED), "node"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * AUDITED).toPandas()
-    groups = {k: (g["node"].to_numpy(), np.stack([np.frombuffer(u, "<f8") for u in g["unit"]])) for k, g in sample.groupby(["label", sample["unit"].str.len()])}
+def _audit(units: DataFrame, lists: DataFrame, floor: float, seed: int) -> DataFrame:
+    """Pairs above ``floor`` of some nodes of every label, found by comparing them with all its vectors.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for key, same in rows.groupby(["label", rows["unit"].str.len()]):
-                if key in groups:
-                    node, x = groups[key]
-                    y, near = np.stack([np.frombuffer(u, "<f8") for u in same["unit"]]), same["node"].to_numpy()
-                    cosine = x @ y.T
-                    i, j = np.nonzero((cosine >= floor + SLACK) & (node[:, None] != near))
-                    yield pd.DataFrame({"node": node[i], "near": near[j], "cosine": cosine[i, j]})
-
-    return cut_lineage(units.mapInPandas(run, LISTS).join(lists.select("node", "near"), ["node", "near"], "left_anti"))
+    About ``AUDITED`` nodes are drawn from those with a neighbour above or little below ``floor``, and as many from the others.
+    """
+    verge = math.cos(min(math.pi, 1.25 * math.acos(max(-1.0, floor))))
+    near = lists.where(F.col("cosine") >= verge).select("node").distinct().withColumn("linked", F.lit(True))
+    nodes = units.select("node", "kind", "many").join(near, "node", "left").withColumn("group", F.xxhash64("kind", "linked"))
+    sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64(F.lit(SEED + seed), "node"), F.lit(1 << 40)).cast("double") * F.col("size") < F.lit(float(AUDITED << 40))
+    drawn = join_split(nodes, broadcast_small(sizes), "group").where(drawn).select("node")
+    chunks = F.ceil(F.col("many") / CHUNK).cast("int")
+    asked = units.join(drawn, "node", "left_semi").withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    dealt = units.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks).cast("int"))
+    both = asked.withColumn("asks", F.lit(True)).unionByName(dealt.withColumn("asks", F.lit(False)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        node, asks = rows["node"].to_numpy(), rows["asks"].to_numpy(dtype=bool)
+        x = np.frombuffer(b"".join(rows["unit"]), "<f8").reshape(len(rows), -1)
+        own, other = node[asks], node[~asks]
+        cosine = x[asks] @ x[~asks].T
+        i, j = np.nonzero((cosine >= floor) & (own[:, None] != other))
+        return pd.DataFrame({"node": np.r_[own[i], other[j]], "near": np.r_[other[j], own[i]], "cosine": np.tile(cosine[i, j], 2)})
+
+    return both.select("kind", "chunk", "node", "unit", "asks").groupBy("kind", "chunk").applyInPandas(compare, LISTS)
 
 
 def embedding_links(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:

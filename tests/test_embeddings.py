@@ -28,3 +28,8 @@ def test_small_labels_keep_their_links_beside_a_large_one(spark):
     small = {f"small {i}": paired(rng, 0, 10) for i in range(20)}
     found = linked(spark, {"large": paired(rng, 20_000, 0)} | small)
     assert (found["n_links"] == (found["label"] != "large")).all()
+
+
+def test_rare_links_of_a_large_label_are_all_found(spark):
+    found = linked(spark, {"large": paired(np.random.default_rng(4), 30_000, 150)})
+    assert (found["n_links"] == (found["vec_id"] >= 30_000)).all()
