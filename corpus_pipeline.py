@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.line_dedup import remove_repeated_lines
-from daybook.llm.mixing import mix_sources
+from daybook.llm.mixing import in_reading_order, mix_sources
 from daybook.llm.packing import pack_documents
 from daybook.llm.quality import keep_good
 from daybook.llm.simhash import drop_near_duplicates
@@ -33,13 +33,16 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Raise small sources by reading them again, at most one and a half times; no document is left out."""
-    return mix_sources(docs, max_repetition=1.5).select(*docs.columns)
+    """Raise small sources by reading them again, at most one and a half times; no document is left out.
+
+    The rows come in reading order, which the next stage keeps.
+    """
+    return in_reading_order(mix_sources(docs, max_repetition=1.5)).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill windows of 2048 tokens with every source in proportion."""
-    return pack_documents(docs)
+    return pack_documents(docs, stored_order=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

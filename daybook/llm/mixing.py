@@ -124,6 +124,20 @@ def mix_sources(docs: DataFrame, max_repetition: float = 1.5, target_entropy: fl
     return drawn.select("row.*", "epoch", _order(seed, F.col("epoch")).alias("block_order"), "weight")
 
 
+def in_reading_order(mixed: DataFrame) -> DataFrame:
+    """Sort what ``mix_sources`` returns: each source by ``epoch, block_order``, and all sources at an even pace.
+
+    A source read one and a half times starts its second epoch after two thirds of all rows, so every stretch holds all
+    sources in proportion, and a document's copies lie as far apart as the two permutations put them.
+    """
+    at = F.col("epoch") + F.col("block_order") / F.lit(2.0**64) + F.lit(0.5)
+    named = mixed.withColumn("_s", _source(F.col("source")))
+    lengths = cut_lineage(named.groupBy("_s").agg(F.greatest(F.max(at), F.lit(1.0)).alias("_length")))
+    order = ["_at", "epoch", "block_order", "doc_id"]
+    placed = named.join(broadcast_small(lengths), "_s").withColumn("_at", at / F.col("_length"))
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_s", "_length", "_at")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The draw over ``documents``: which document is read in which epoch and block."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

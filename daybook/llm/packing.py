@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.joins import running_sum
+from daybook.llm.joins import broadcast_small, running_sum
 from daybook.llm.tokens import encoder, slices
 from daybook.session import cut_lineage
 
@@ -60,6 +60,8 @@ def fill_windows(queues: dict[str, list[tuple[int, int]]], credit: dict[str, flo
 def _pack(tokenizer: str, end_id: int, spaced: bool):
     def run(docs: pa.Table, owed: pa.Table) -> pa.Table:
         encode = encoder(tokenizer, end_id, spaced).encode
+        if "place" in docs.column_names:
+            docs = docs.sort_by("place")
         ids, counts = [], []
         texts = docs["text"].to_pylist()
         for part in slices(texts):
@@ -91,7 +93,7 @@ def _pack(tokenizer: str, end_id: int, spaced: bool):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end_id: int = 1, spaced: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end_id: int = 1, spaced: bool = True, stored_order: bool = False) -> DataFrame:
     """Cut documents into pieces that fill windows of 2048 tokens, sources mixed evenly.
 
     Returns one row per piece: ``doc_id``, ``start`` within the document's ids, ``length``, ``ids_crc32`` of the ids as little-endian
@@ -100,21 +102,36 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end_id
     its own; a null source is a source of its own; other columns are ignored.
 
     Documents are dealt by hash into partitions of about ``GROUP_BYTES`` of text, each packed in one
-    task. What a partition holds too little of a source, compared with its share of all text, is carried to the next one as a deficit.
+    task. With ``stored_order``, for ``docs`` just read from Parquet files, partitions are stretches of the rows as stored (files by
+    name) and each source is packed in that order. What a partition holds too little of a source, compared with its share of all text, is carried to the next one as a deficit.
     Only the last window of a partition may fall short of 2048.
     """
     text = F.coalesce("text", F.lit(""))
+    stored = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")] if stored_order else []
     rows = docs.select(
+        *stored,
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), text.alias("text"),
         F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-")).alias("s"), (F.octet_length(text) + 1).cast("bigint").alias("bytes"),
     )
     parts = max(1, -(-(rows.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    rows = _stretches(rows, parts) if stored_order else rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     held = cut_lineage(rows.groupBy("part", "s").agg(F.sum("bytes").alias("bytes")))
     owed = _deficits(held)
     return rows.groupBy("part").cogroup(owed.groupBy("part")).applyInArrow(_pack(tokenizer, end_id, spaced), SCHEMA)
 
 
+def _stretches(rows: DataFrame, parts: int) -> DataFrame:
+    """Replace ``file`` and ``row`` by ``place``, the row's number over all files, and ``part``, its stretch of about equal bytes."""
+    files = rows.groupBy("file").agg(F.count("*").alias("rows"), F.sum("bytes").alias("held"))
+    before = "coalesce(sum({}) over (order by file rows between unbounded preceding and 1 preceding), 0)"
+    files = cut_lineage(files.select("file", "rows", "held", F.expr(before.format("rows")).alias("first"), F.expr(before.format("held")).alias("begin")))
+    total = files.agg(F.sum("held")).first()[0] or 1
+    reached = F.col("begin") + F.col("held") * (F.col("row") / F.col("rows"))
+    placed = rows.join(broadcast_small(files), "file").withColumn("place", F.col("first") + F.col("row"))
+    part = F.least(F.floor(reached * F.lit(parts / total)), F.lit(parts - 1)).cast("bigint")
+    return placed.withColumn("part", part).drop("file", "row", "rows", "held", "first", "begin")
+
+
 def _deficits(held: DataFrame) -> DataFrame:
     """``part, s, owed``: how many bytes of a source the partitions before ``part`` fell short of its share of all text."""
     total = F.lit(float(held.agg(F.sum("bytes")).first()[0] or 1))
