@@ -40,10 +40,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def letter_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+# Every byte but ASCII blanks belongs to a word, each as a value of its own.
+UNBROKEN = np.zeros(256, dtype=np.uint8)
+UNBROKEN[[c for c in range(256) if c not in b" \t\n\v\f\r"]] = np.arange(1, 251)
+
+
+def letter_slices(column: pa.ChunkedArray | pa.Array, values: np.ndarray = _LETTERS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Stretches of a column of texts as letters, zero elsewhere: first row, last row + 1, bytes, row starts.
 
-    A zero byte ends every text, so no word runs on into the next; nulls are empty.
+    ``values`` gives every byte its letter. A blank ends every text, so no word runs on into the next; nulls are empty.
     """
     texts = column.to_pylist()
     start, held = 0, 0
@@ -51,7 +56,7 @@ def letter_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, int
         held += len(text or b"") + 1
         if held >= SLICE_BYTES or i == len(texts) - 1:
             part = [t or b"" for t in texts[start : i + 1]]
-            letters = _LETTERS[np.frombuffer(b"\0".join(part) + b"\0", dtype=np.uint8)]
+            letters = values[np.frombuffer(b" ".join(part) + b" ", dtype=np.uint8)]
             starts = np.cumsum([0] + [len(t) + 1 for t in part])
             yield start, i + 1, letters, starts
             start, held = i + 1, 0
@@ -70,3 +75,15 @@ def words(letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     before = np.where(begin > 0, total[begin - 1], np.uint64(0))
     hashes = (total[end - 1] - before) * _table(_INVERSE, len(letters))[begin]
     return mix(hashes), np.searchsorted(starts, begin, side="right") - 1
+
+
+def prefix_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums from which ``stretch_hashes`` takes the hash of any stretch of ``hashes``."""
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _table(_BASE, len(hashes))[: len(hashes)], dtype=np.uint64, out=total[1:])
+    return total
+
+
+def stretch_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from ``begin`` up to ``end``, the same wherever they stand."""
+    return mix((sums[end] - sums[begin]) * _table(_INVERSE, len(sums))[begin])
