@@ -2,11 +2,11 @@
 
 Every window of ``window`` words is an edge of the graph. Windows are never sent one by one: neighbours that agree on their
 smallest word group (of ``GROUP`` words, by hash) form one piece of a path, and equal passages are cut into equal pieces, except at
-their ends. So most repeated edges are found by counting pieces, about one row for fourteen words. Only pieces
-that share their smallest group with a different one are opened, and their windows counted singly.
+their ends. So most repeated edges are found by counting pieces, about one row for a dozen words. Only where
+different pieces share their smallest group are they opened, one of each kind, and their windows counted singly.
 
-Repeated edges that always follow each other have no branch between them. Joins of the edges with their predecessors find these places, and
-each document's edges are compacted into spans there, by their coordinates in the text.
+A join gives every piece the number of its copies. Where that changes from one piece to the next, some copies go another way and the
+path branches; between such places pieces are compacted into one span, by their coordinates in the text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,20 +24,14 @@ from daybook.llm.joins import join_split
 from daybook.session import cut_lineage, scratch_path
 
 GROUP = 8
-NO_ID = -(2**63)
-DOC = ("id", "mark")
-EDGE = "id bigint, mark bigint, start int, size int, word_group bigint, sign bigint, previous bigint"
-OPENED = "id bigint, mark bigint, start int, copies bigint, sign bigint, other bigint"
+BROADCAST_PIECES = 1_000_000
+PIECE = "mark bigint, start int, size int, word_group bigint, sign bigint"
+OPENED = "mark bigint, start int, copies bigint, sign bigint, other int"
 
 
-def _id() -> Column:
-    """The document's id, with null as the smallest BIGINT."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id")
-
-
-def _mark() -> Column:
-    """A hash of the text, which tells documents of equal id apart."""
-    return F.xxhash64("text").alias("mark")
+def _texts(docs: DataFrame) -> DataFrame:
+    """``mark, text``; texts are told apart by their mark, a 64-bit hash, so equal ones share all that is found out about them."""
+    return docs.select(F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text"))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,7 +50,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _pieces(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, letters, starts in letter_slices(batch.column(2), UNBROKEN):
+            for first, last, letters, starts in letter_slices(batch.column(1), UNBROKEN):
                 hashes, row = words(letters, starts)
                 if len(hashes) < window:
                     continue
@@ -68,14 +62,11 @@ def _pieces(window: int):
                 begin = np.flatnonzero(whole & np.r_[True, (place[1:] != place[:-1]) | ~whole[:-1]])
                 ends = np.flatnonzero(whole & np.r_[(place[1:] != place[:-1]) | ~whole[1:], True]) + 1
                 sign = stretch_hashes(sums, begin, ends + window - 1).view(np.int64)
-                follows = np.zeros(len(begin), dtype=bool)
-                follows[1:] = begin[1:] == ends[:-1]
-                previous = np.where(follows, np.roll(sign, 1), 0)
-                docs = batch.slice(first, last - first).select([0, 1]).take(pa.array(row[begin]))
+                marks = batch.column(0).slice(first, last - first).take(pa.array(row[begin]))
                 yield pa.RecordBatch.from_arrays([
-                    *docs.columns, pa.array((begin - np.searchsorted(row, row[begin])).astype(np.int32)), pa.array((ends - begin).astype(np.int32)),
-                    pa.array(groups[place[begin]].view(np.int64)), pa.array(sign), pa.array(previous),
-                ], ["id", "mark", "start", "size", "word_group", "sign", "previous"])
+                    marks, pa.array((begin - np.searchsorted(row, row[begin])).astype(np.int32)), pa.array((ends - begin).astype(np.int32)),
+                    pa.array(groups[place[begin]].view(np.int64)), pa.array(sign),
+                ], ["mark", "start", "size", "word_group", "sign"])
 
     return run
 
@@ -85,8 +76,8 @@ def _windows(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = batch.column(3)
-            for first, last, letters, starts in letter_slices(batch.column(2), UNBROKEN):
+            pieces = batch.column(2)
+            for first, last, letters, starts in letter_slices(batch.column(1), UNBROKEN):
                 hashes, row = words(letters, starts)
                 own = pieces.slice(first, last - first)
                 doc = np.repeat(np.arange(last - first), np.diff(own.offsets.to_numpy()))
@@ -96,73 +87,70 @@ def _windows(window: int):
                 step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 at = begin + step
                 sign = stretch_hashes(prefix_sums(hashes), at, at + window).view(np.int64)
-                other = stretch_hashes(prefix_sums(hashes ^ (hashes >> np.uint64(7))), at, at + window).view(np.int64)
-                docs = batch.slice(first, last - first).select([0, 1]).take(pa.array(np.repeat(doc, size)))
+                other = stretch_hashes(prefix_sums(hashes ^ (hashes >> np.uint64(7))), at, at + window).astype(np.uint32).view(np.int32)
+                marks = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(doc, size)))
                 yield pa.RecordBatch.from_arrays([
-                    *docs.columns, pa.array((np.repeat(start, size) + step).astype(np.int32)), pa.array(np.repeat(copies, size)),
+                    marks, pa.array((np.repeat(start, size) + step).astype(np.int32)), pa.array(np.repeat(copies, size)),
                     pa.array(sign), pa.array(other),
-                ], ["id", "mark", "start", "copies", "sign", "other"])
+                ], ["mark", "start", "copies", "sign", "other"])
 
     return run
 
 
-def _compacted(kinds: DataFrame) -> DataFrame:
-    """Repeated pieces, with ``goes_on`` where the path runs from the piece before into this one without a branch.
-
-    That is so when all copies of a piece follow the same piece, and that one has no further copies elsewhere.
-    """
-    repeated = kinds.where("copies > 1")
-    follows = repeated.where("before = last_before and before <> 0").select("sign", F.col("before").alias("previous"), "copies")
-    heads = repeated.select(F.col("sign").alias("previous"), F.col("copies").alias("all_copies"))
-    unbranched = join_split(follows, heads, "previous").where("copies = all_copies").select("sign", F.lit(True).alias("goes_on")).distinct()
-    found = join_split(repeated.select("sign", "word_group", "copies"), unbranched, "sign", "left")
-    return found.select("sign", F.col("word_group").alias("of_group"), "copies", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
+def _repeated_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces whose word group stands elsewhere too: once per text and place, with the number of ``rows`` holding it, and whether the group is ``mixed``."""
+    groups = pieces.groupBy("word_group").agg(F.count("*").alias("n"), F.min("sign").alias("least"), F.max("sign").alias("most")).where("n > 1")
+    found = join_split(pieces, groups.select("word_group", (F.col("least") != F.col("most")).alias("mixed"), "n"), "word_group")
+    return found.groupBy("mark", "start", "size", "word_group", "sign", "mixed", "n").agg(F.count("*").alias("rows"))
 
 
-def _single_windows(docs: DataFrame, kinds: DataFrame, window: int) -> DataFrame:
-    """Repeated windows of pieces that stand once: their surroundings differ from those of the other copies.
+def _repeated_windows(docs: DataFrame, kinds: DataFrame, window: int) -> DataFrame:
+    """Repeated windows of pieces that stand once: these differ from the other pieces around the same words, but not everywhere.
 
-    One copy of each different piece around the same words is opened.
+    One piece of each kind is opened. Few pieces are sent to the texts; beyond ``BROADCAST_PIECES`` both are shuffled.
     """
     spark = docs.sparkSession
-    mixed = kinds.groupBy("word_group").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1").select("word_group")
-    opened = join_split(kinds, mixed, "word_group").select("first.*", "copies")
-    opened = opened.groupBy(*DOC).agg(F.collect_list(F.struct("start", "size", "copies")).alias("pieces"))
+    one_row = docs.groupBy(F.xxhash64("text").alias("mark")).agg(F.min("doc_id").alias("id"))
+    opened = kinds.groupBy("first.mark").agg(F.collect_list(F.struct("first.start", "first.size", "copies")).alias("pieces"))
+    opened = join_split(one_row, opened, "mark")
+    texts = docs.select(F.xxhash64("text").alias("mark"), F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    if kinds.count() <= BROADCAST_PIECES:
+        opened = F.broadcast(opened)
+    same = (texts["mark"] == opened["mark"]) & texts["id"].eqNullSafe(opened["id"])
     path = scratch_path(spark, "windows")
-    docs.join(opened, list(DOC)).select(*DOC, "text", "pieces").mapInArrow(_windows(window), OPENED).write.parquet(path)
+    texts.join(opened, same).select(texts["mark"], "text", "pieces").mapInArrow(_windows(window), OPENED).write.parquet(path)
     windows = spark.read.schema(OPENED).parquet(path)
-    total = windows.groupBy("sign", "other").agg(F.sum("copies").alias("all_copies")).where("all_copies > 1").withColumnRenamed("other", "same")
-    found = join_split(windows.where("copies = 1"), total, "sign").where("other = same")
-    return found.select(*DOC, "start", F.lit(1).alias("size"), F.col("all_copies").alias("copies"), F.lit(None).cast("boolean").alias("goes_on"))
+    total = windows.groupBy("sign", "other").agg(F.sum("copies").alias("n")).where("n > 1").withColumnRenamed("other", "same")
+    return join_split(windows.where("copies = 1"), total, "sign").where("other = same").select("mark", "start", F.lit(1).alias("size"), "n")
 
 
 def _spans(docs: DataFrame, window: int) -> DataFrame:
-    """``id, mark, first_word, end_word, copies``: the compacted paths where they stand in the texts."""
+    """``mark, first_word, end_word, copies``: the compacted paths where they stand in the texts."""
     spark = docs.sparkSession
     path = scratch_path(spark, "pieces")
-    docs.mapInArrow(_pieces(window), EDGE).write.parquet(path)
-    pieces = spark.read.schema(EDGE).parquet(path)
-    kinds = cut_lineage(pieces.groupBy("word_group", "sign").agg(
-        F.count("*").alias("copies"), F.min("previous").alias("before"), F.max("previous").alias("last_before"), F.min(F.struct(*DOC, "start", "size")).alias("first"),
-    ))
-    whole = join_split(pieces, _compacted(kinds), "sign").where("word_group = of_group").select(*DOC, "start", "size", "copies", "goes_on")
-    edges = whole.union(_single_windows(docs, kinds, window))
-    order = Window.partitionBy(*DOC).orderBy("start")
-    same_path = (F.lag(F.col("start") + F.col("size")).over(order) == F.col("start")) & F.coalesce("goes_on", F.lag("copies").over(order) == F.col("copies"))
-    numbered = edges.repartition(*DOC).distinct().withColumn("opens", F.when(same_path, 0).otherwise(1)).withColumn("span", F.sum("opens").over(order))
-    return numbered.groupBy(*DOC, "span").agg(
-        F.min("start").alias("first_word"), (F.max(F.col("start") + F.col("size")) + (window - 1)).alias("end_word"), F.max("copies").alias("copies"),
+    _texts(docs).mapInArrow(_pieces(window), PIECE).write.parquet(path)
+    found = cut_lineage(_repeated_pieces(spark.read.schema(PIECE).parquet(path)))
+    whole = found.where("not mixed").select("mark", "start", "size", "n")
+    kinds = cut_lineage(found.where("mixed").groupBy("word_group", "sign").agg(F.sum("rows").alias("copies"), F.min(F.struct("mark", "start", "size")).alias("first")))
+    several = kinds.where("copies > 1").select("sign", F.col("word_group").alias("same"), "copies")
+    partly = join_split(found.where("mixed"), several, "sign").where("word_group = same").select("mark", "start", "size", F.col("copies").alias("n"))
+    edges = whole.union(partly).union(_repeated_windows(docs, kinds, window))
+    order = Window.partitionBy("mark").orderBy("start")
+    goes_on = (F.lag(F.col("start") + F.col("size")).over(order) == F.col("start")) & (F.lag("n").over(order) == F.col("n"))
+    numbered = edges.withColumn("opens", F.when(goes_on, 0).otherwise(1)).withColumn("span", F.sum("opens").over(order))
+    return numbered.groupBy("mark", "span").agg(
+        F.min("start").alias("first_word"), (F.max(F.col("start") + F.col("size")) + (window - 1)).alias("end_word"), F.max("n").alias("copies"),
     ).drop("span")
 
 
 def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """Where passages of ``window`` words or more stand that also stand elsewhere: ``doc_id, first_word, end_word, copies``.
 
-    Words are numbered from 0 and ``end_word`` is the first one after the passage. A passage ends where its copies go different ways, so
-    passages may touch or overlap by less than ``window`` words. ``copies`` says in how many places it stands.
+    Words are numbered from 0 and ``end_word`` is the first one after the passage. A passage ends where the number of its copies changes, so
+    passages may overlap by less than ``window`` words. ``copies`` says in how many places it stands.
     """
-    keyed = docs.select(_id(), _mark(), F.col("text").cast("binary").alias("text"))
-    return _spans(keyed, window).select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "first_word", "end_word", "copies")
+    ids = docs.select("doc_id", F.xxhash64("text").alias("mark"))
+    return join_split(ids, _spans(docs, window), "mark").select("doc_id", "first_word", "end_word", "copies")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +181,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     Copies within one document count, and so do repeated rows, which are documents of their own. Texts of fewer words than the window, and empty ones, lose nothing.
     Adds ``n_words``, the words before, and ``n_removed``, replacing columns of these names; all others are kept.
     """
-    keyed = docs.select(_id(), _mark(), F.col("text").cast("binary").alias("text"))
-    spans = _spans(keyed, window).groupBy(*DOC).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_spans"))
+    spans = _spans(docs, window).groupBy("mark").agg(F.collect_list(F.struct("first_word", "end_word")).alias("_spans"))
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), _id(), _mark(), F.col("text").cast("binary").alias("_text"))
-    joined = rows.join(spans, list(DOC), "left").select("row", "_text", "_spans")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("_text"))
+    joined = join_split(rows, spans, "mark", "left").select("row", "_text", "_spans")
     schema = StructType([joined.schema["row"], *StructType.fromDDL("text string, n_words bigint, n_removed bigint")])
     found = joined.mapInArrow(_cut, schema)
     order = [F.col(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
