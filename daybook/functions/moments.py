@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 # US layout: month, day, year.
 US_MOMENT = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 # ISO layout: year, month, day.
-ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def moment_date(text: Column) -> Column:
@@ -42,11 +42,8 @@ def moment_reads(text: Column) -> Column:
 
 
 def moment_timestamp(text: Column) -> Column:
-    """The TIMESTAMP_NTZ a creation text names, or NULL when it does not read."""
-    us = F.try_to_timestamp(text, F.lit("M/d/yyyy h:mm:ss a"))
-    iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return (
-        F.when(text.rlike(US_MOMENT) & moment_date(text).isNotNull(), us)
-        .when(text.rlike(ISO_MOMENT) & moment_date(text).isNotNull(), iso)
-        .cast("timestamp_ntz")
-    )
+    """The TIMESTAMP_NTZ a creation text names, or NULL when it does not read. No time zone is involved."""
+    us = F.to_timestamp_ntz(text, F.lit("M/d/yyyy h:mm:ss a"))
+    iso = F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    reads = moment_date(text).isNotNull()
+    return F.when(text.rlike(US_MOMENT) & reads, us).when(text.rlike(ISO_MOMENT) & reads, iso)

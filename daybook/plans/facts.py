@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.cents import cents
 from daybook.functions.moments import moment_timestamp
 from daybook.operators.dimension import latest_channels
 from daybook.sources.lake import Lake
@@ -22,8 +21,8 @@ def current_rows(landed: DataFrame, key: str) -> DataFrame:
 
 
 def _total(measure: str) -> Column:
-    """A sum taken in whole cents, so it does not depend on row order."""
-    return (F.coalesce(F.sum(cents(F.col(measure))), F.lit(0)) / F.lit(100.0)).alias(measure)
+    """A sum of decimals, so it does not depend on row order."""
+    return F.coalesce(F.sum(F.col(measure).try_cast("decimal(28,8)")), F.lit(0)).cast("double").alias(measure)
 
 
 def order_facts(spark: SparkSession, root: str) -> DataFrame:

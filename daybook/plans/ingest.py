@@ -236,7 +236,7 @@ def csv_parse_unknown_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # First match wins; a column without values is text.
-_SHAPES = (("BIGINT", r"^-?[0-9]+$"), ("DOUBLE", r"^-?[0-9]+(\.[0-9]+)?$"), ("BOOLEAN", r"^(True|TRUE|true|False|FALSE|false)$"))
+_SHAPES = (("BIGINT", r"^-?[0-9]+\z"), ("DOUBLE", r"^-?[0-9]+(\.[0-9]+)?\z"), ("BOOLEAN", r"^(True|TRUE|true|False|FALSE|false)\z"))
 
 
 def unknown_table_columns(files: DataFrame) -> DataFrame:
@@ -285,10 +285,9 @@ def unknown_tables_readback(spark: SparkSession, root: str, run_date=DEFAULT_RUN
 def read_plan(pending: DataFrame) -> DataFrame:
     """Each pending version's outcome, one row per version; versions that are
     read also carry their parsed ``header`` and ``rows``."""
-    latest = pending.groupBy("path", "ingest_date").agg(F.max("modification_time").alias("__latest"))
-    flagged = pending.join(latest, ["path", "ingest_date"]).withColumn(
-        "__read", F.col("modification_time") == F.col("__latest")
-    ).drop("__latest")
+    version = F.struct("modification_time", "drop_id")
+    latest = pending.groupBy("path", "ingest_date").agg(F.max(version).alias("__latest"))
+    flagged = pending.join(latest, ["path", "ingest_date"]).withColumn("__read", version == F.col("__latest")).drop("__latest")
     read = _checked(flagged.where("__read").drop("__read"))
     read = read.withColumn("status", F.when(F.col("valid"), F.lit(LANDED)).otherwise(F.lit(FAILED)))
     skipped = flagged.where(~F.col("__read")).drop("__read", "content").withColumn("status", F.lit(SUPERSEDED))
@@ -304,7 +303,8 @@ def _landed_records(plan: DataFrame, unknown: bool = False, stem: str | None = N
     return file_records(files)
 
 
-def ledger_rows(plan: DataFrame) -> DataFrame:
+def ledger_rows(plan: DataFrame, *more: str) -> DataFrame:
+    """One ledger row per version, with any ``more`` columns of the plan."""
     superseded = F.col("status") == SUPERSEDED
     return plan.select(
         "path",
@@ -315,6 +315,7 @@ def ledger_rows(plan: DataFrame) -> DataFrame:
         F.when(~superseded, F.col("charset")).alias("charset"),
         F.when(~superseded, F.col("records")).cast("bigint").alias("row_count"),
         "status",
+        *more,
     )
 
 

@@ -48,11 +48,11 @@ def bad_file_isolation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_once(spark: SparkSession, root: str) -> DataFrame:
-    """Each inbox CSV file version and whether the ledger records it as landed."""
+    """Each inbox CSV file version and whether the ledger records it as landed, or as superseded by a later version."""
     lake = Lake(spark, root)
     landed = (
         lake.ingest_ledger()
-        .where(F.col("status") == "LANDED")
+        .where(F.col("status").isin(ingest.LANDED, ingest.SUPERSEDED))
         .select("path", "modification_time", "length")
         .distinct()
         .withColumn("consumed", F.lit(True))

@@ -21,7 +21,7 @@ from daybook.functions.csvtext import RECORD_PATTERN, field_of, fields, nullify,
 from daybook.schemas import KNOWN_FILES
 
 # Top-level inbox CSV file: /lake/<inbox>/<name>.csv
-INBOX_CSV = r"^/lake/[^/]+/[^/]+\.csv$"
+INBOX_CSV = r"^/lake/[^/]+/[^/]+\.csv\z"
 
 # A finite decimal number; a plain cast would also take "12.5d" and "inf".
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -136,19 +136,21 @@ def file_checks(parsed: DataFrame) -> DataFrame:
     value).
 
     Counted with array functions inside each file's row: no shuffle. A file
-    with a header only has 0 records and is valid.
+    with a header only has 0 records and is valid; one that can't be decoded has NULL counts.
     """
     width = F.size("header")
-    rows = F.col("rows")
+    rows = F.when(F.col("decodable"), F.col("rows"))
     t = F.col("table_name")
+
+    def count(of: Column) -> Column:
+        return F.when(F.col("decodable"), F.size(of)).cast("bigint")
+
     return (
-        parsed.withColumn("records", F.size(rows).cast("bigint"))
-        .withColumn("long_rows", F.size(F.filter(rows, lambda r: F.size(r) > width)).cast("bigint"))
-        .withColumn("short_rows", F.size(F.filter(rows, lambda r: F.size(r) < width)).cast("bigint"))
-        .withColumn("bad_value_rows", F.size(F.filter(rows, lambda r: bad_value(r, t))).cast("bigint"))
-        .withColumn(
-            "valid", F.col("decodable") & (F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0)
-        )
+        parsed.withColumn("records", count(rows))
+        .withColumn("long_rows", count(F.filter(rows, lambda r: F.size(r) > width)))
+        .withColumn("short_rows", count(F.filter(rows, lambda r: F.size(r) < width)))
+        .withColumn("bad_value_rows", count(F.filter(rows, lambda r: bad_value(r, t))))
+        .withColumn("valid", F.coalesce((F.col("long_rows") == 0) & (F.col("bad_value_rows") == 0), F.lit(False)))
     )
 
 

@@ -56,7 +56,7 @@ def effective_ledger(spark: SparkSession, state_root: str, before: int | None =
         marks = None if marks is None else marks.where(F.col("batch") < before)
     rows = rows.drop("batch")
     if marks is None:
-        return rows.select(*LEDGER_COLUMNS)
+        return rows.select(*LEDGER_COLUMNS, "drop_id")
     marks = marks.select(*VERSION).distinct().withColumn("__superseded", F.lit(True))
     sup = F.col("__superseded").isNotNull()
     return rows.join(marks, VERSION, "left").select(
@@ -66,6 +66,7 @@ def effective_ledger(spark: SparkSession, state_root: str, before: int | None =
         F.when(~sup, F.col("charset")).alias("charset"),
         F.when(~sup, F.col("row_count")).alias("row_count"),
         F.when(sup, F.lit(SUPERSEDED)).otherwise(F.col("status")).alias("status"),
+        "drop_id",
     )
 
 
@@ -83,17 +84,17 @@ def lander_batch_writer(seed_ledger: DataFrame, state_root: str, landing_root: s
                 # Versions read by an earlier batch that this batch's newer
                 # version of the same path and day replaces.
                 read_now = plan.where(F.col("status") != SUPERSEDED).select(
-                    "path", "ingest_date", F.col("modification_time").alias("__newer")
+                    "path", "ingest_date", F.struct("modification_time", "drop_id").alias("__newer")
                 )
                 replaced = (
                     earlier.where(F.col("status").isin(LANDED, FAILED))
                     .join(read_now, ["path", "ingest_date"])
-                    .where(F.col("modification_time") < F.col("__newer"))
+                    .where(F.struct("modification_time", "drop_id") < F.col("__newer"))
                     .select(*VERSION)
                     .distinct()
                 )
                 replaced.coalesce(1).write.mode("overwrite").parquet(f"{state_root}/superseded/batch={batch_id}")
-            ledger_rows(plan).coalesce(1).write.mode("overwrite").parquet(f"{state_root}/ledger/batch={batch_id}")
+            ledger_rows(plan, "drop_id").coalesce(1).write.mode("overwrite").parquet(f"{state_root}/ledger/batch={batch_id}")
         finally:
             plan.unpersist()
 
@@ -133,4 +134,4 @@ def ingest_csvs_stream(spark: SparkSession, root: str) -> DataFrame:
     seed = spark.read.parquet(table_path(root, "ingest_ledger"))
     q = start_lander_stream(spark, table_path(root, "csv_drops"), seed, state, f"{state}/landing")
     q.awaitTermination()
-    return effective_ledger(spark, state)
+    return effective_ledger(spark, state).select(*LEDGER_COLUMNS)
