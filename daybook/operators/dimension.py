@@ -14,9 +14,10 @@ def latest_channels(channels: DataFrame) -> DataFrame:
     channel was landed. Values are kept exactly as landed.
 
     ``max`` over a struct compares field by field with NULL lowest, so the
-    choice is one hash aggregate with partial aggregation, no sort.
+    choice is one hash aggregate with partial aggregation, no sort. A column ``landed_on`` is kept.
     """
-    best = F.max(F.struct("ingest_date", "channel_type", "channel_name"))
+    more = [c for c in channels.columns if c == "landed_on"]
+    best = F.max(F.struct("ingest_date", "channel_type", "channel_name", *more))
     return (
         channels.groupBy("channel_id")
         .agg(best.alias("__best"), F.count_distinct("ingest_date").alias("drops"))
@@ -26,5 +27,6 @@ def latest_channels(channels: DataFrame) -> DataFrame:
             F.col("__best.channel_type").alias("channel_type"),
             F.col("__best.ingest_date").alias("ingest_date"),
             "drops",
+            *[F.col(f"__best.{c}").alias(c) for c in more],
         )
     )

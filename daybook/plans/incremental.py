@@ -137,8 +137,11 @@ def _landed(df: DataFrame, end: dt.date) -> DataFrame:
     return df.where(F.col("ingest_date") <= F.lit(end))
 
 
-def _new_count(start: dt.date, end: dt.date) -> Column:
-    return F.count_if(_between(start, end))
+def _is_new(rows: DataFrame, start: dt.date, end: dt.date) -> Column:
+    """Whether a row's arrival day is in the window, or the run that landed it, where the table tells."""
+    if "landed_on" not in rows.columns:
+        return _between(start, end)
+    return _between(start, end) | F.coalesce(F.col("landed_on").between(F.lit(start), F.lit(end)), F.lit(False))
 
 
 def channel_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
@@ -147,37 +150,39 @@ def channel_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
     ``new_rows`` counts them. A channel without a type is in no report, but its orders' days are
     touched when its row is new: it may have had a type before.
     """
-    new = _between(start, end)
-    ch = latest_channels(_landed(lake.channels(), end)).select(
-        F.col("channel_id").cast("bigint").alias("channel_id"), "channel_type", new.alias("__channel_new")
+    channels, orders, deliveries = (_landed(t, end) for t in (lake.channels(), lake.orders(), lake.deliveries()))
+    latest = latest_channels(channels)
+    ch = latest.select(
+        F.col("channel_id").cast("bigint").alias("channel_id"), "channel_type", _is_new(latest, start, end).alias("__channel_new")
     ).where(F.col("channel_type").isNotNull() | F.col("__channel_new"))
-    columns = [F.col("channel_id").cast("bigint").alias("channel_id"), *null_safe_key("delivery_order_id"), new.alias(NEW)]
+    columns = [F.col("channel_id").cast("bigint").alias("channel_id"), *null_safe_key("delivery_order_id"), _is_new(orders, start, end).alias(NEW)]
     # Orders are counted per key and day first, so a key shared by many costs one row a day.
     is_new = F.col(NEW) | F.col("__channel_new")
     o = (
-        orders_with_type(_landed(lake.orders(), end), ch, columns)
+        orders_with_type(orders, ch, columns)
         .groupBy(*KEY, *DAY)
         .agg(F.count_if(is_new).alias("__new"), F.count_if(~is_new).alias("__old"))
     )
     d = (
-        delivered(_landed(lake.deliveries(), end))
+        delivered(deliveries)
         .groupBy(*null_safe_key("delivery_order_id"))
-        .agg(F.count(F.lit(1)).alias("__b"), _new_count(start, end).alias("__b_new"))
+        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(_is_new(deliveries, start, end)).alias("__b_new"))
     )
     return _days_with_new_rows(o.join(d, list(KEY)))
 
 
 def payment_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
     """Business days with joined payment-report rows that contain a row landed in ``[start, end]``, and their count."""
+    orders, payments = _landed(lake.orders(), end), _landed(lake.payments(), end)
     o = (
-        dated_orders(_landed(lake.orders(), end), [*null_safe_key("payment_order_id"), _between(start, end).alias(NEW)])
+        dated_orders(orders, [*null_safe_key("payment_order_id"), _is_new(orders, start, end).alias(NEW)])
         .groupBy(*KEY, *DAY)
         .agg(F.count_if(NEW).alias("__new"), F.count_if(~F.col(NEW)).alias("__old"))
     )
     p = (
-        paid(_landed(lake.payments(), end))
+        paid(payments)
         .groupBy(*null_safe_key("payment_order_id"))
-        .agg(F.count(F.lit(1)).alias("__b"), _new_count(start, end).alias("__b_new"))
+        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(_is_new(payments, start, end)).alias("__b_new"))
     )
     return _days_with_new_rows(o.join(p, list(KEY)))
 

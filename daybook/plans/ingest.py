@@ -336,7 +336,7 @@ def _widest(types: list[str]) -> str:
     return "string"
 
 
-def _land_unknown(plan: DataFrame, landing_root: str) -> list[str]:
+def land_unknown_tables(plan: DataFrame, landing_root: str) -> list[str]:
     """Land files of unknown tables under ``unknown/``, away from the tables the jobs read.
 
     Each table's columns take the widest type inferred for them across its files. The second column of one
@@ -392,7 +392,7 @@ def land_plan(plan: DataFrame, landing_root: str) -> None:
         path = table_path(landing_root, table)
         _replace_files(rows, path)
         _empty_files(landed, rows.drop("ingest_date", "inbox"), path)
-    _land_unknown(plan, landing_root)
+    land_unknown_tables(plan, landing_root)
 
 
 def run_ingest(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import as_date
 from daybook.plans import incremental as inc
 from daybook.plans import full
+from daybook.plans.reports import CHANNEL_REPORT_COLUMNS, PAYMENT_REPORT_COLUMNS, channel_stats, payment_stats
 from daybook.session import scratch_path
 from daybook.sources.lake import Lake, read_or_none
 from daybook.sources.reports import PARTITION_COLUMNS, write_report
@@ -102,24 +103,39 @@ def run_report_job(
             report = build(spark, lake_root, end, cursor=start)
             outcome.days_written = _rewrite_days(spark, report, report_path, set())
     elif mode == RESTATE:
-        # Whole report partitions are recomputed: a partition (year, month,
-        # day) can hold rows of several creation dates, and an untouched
-        # date in a touched partition must survive the overwrite.
-        touched, restated = (
-            (inc.channel_touched_days, inc.restated_channel_days)
-            if job == CHANNEL_JOB
-            else (inc.payment_touched_days, inc.restated_payment_days)
-        )
-        days = inc.collected_days(spark, touched(lake, start, end).select(*PARTITION_COLUMNS).distinct())
-        outcome.days_written = _rewrite_days(
-            spark, restated(lake, days, end), report_path, {tuple(r) for r in days.collect()}
-        )
+        outcome.days_written = restate(lake, report_path, job, start, end)[0]
     else:
         raise ValueError(f"unknown mode {mode!r}")
     append_cursor(spark, runlog_path, job, end)
     return outcome
 
 
+def restate(lake: Lake, report_path: str, job: str, start: dt.date, end: dt.date) -> tuple[int, DataFrame]:
+    """Recompute what rows new since ``start`` touch in a written report, from all rows landed up to ``end``.
+
+    Whole report partitions are recomputed: a partition (year, month, day) can hold rows of several creation dates, and an untouched
+    date in a touched partition must survive the overwrite. Returns how many partitions were filled, and the touched days.
+    """
+    touched, restated = (
+        (inc.channel_touched_days, inc.restated_channel_days)
+        if job == CHANNEL_JOB
+        else (inc.payment_touched_days, inc.restated_payment_days)
+    )
+    touched_days = inc.collected_days(lake.spark, touched(lake, start, end).drop("new_rows"))
+    days = touched_days.select(*PARTITION_COLUMNS).distinct()
+    filled = _rewrite_days(lake.spark, restated(lake, days, end), report_path, {tuple(r) for r in days.collect()})
+    return filled, touched_days
+
+
+def write_full_report(lake: Lake, report_path: str, job: str) -> int:
+    """Write a report recomputed from every row of ``lake``, clearing days that have none left; returns how many days it holds."""
+    if job == CHANNEL_JOB:
+        report = channel_stats(full.full_channel_rows(lake)).select(*CHANNEL_REPORT_COLUMNS)
+    else:
+        report = payment_stats(full.full_payment_rows(lake)).select(*PAYMENT_REPORT_COLUMNS)
+    return _rewrite_days(lake.spark, report, report_path, _written_days(lake.spark, report_path))
+
+
 def run_replay_job(
     spark: SparkSession,
     lake_root: str,

@@ -28,10 +28,18 @@ NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of real inbox folders as ``csv_drops`` rows.
+    """The CSV files of real inbox folders as ``csv_drops`` rows, each with its bytes.
+
+    Files of any size are read by ``daybook.plans.folders``.
+    """
+    return inbox_files(spark, folder).drop("uri")
+
+
+def inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of real inbox folders, with ``uri`` and the columns of ``csv_drops``.
 
     Every folder directly under ``folder`` is an inbox, and the files directly in it whose names end in
-    ``.csv`` are listed, with paths ``/lake/<inbox>/<name>``. A folder without such a file gives no rows.
+    ``.csv`` are listed, with paths ``/lake/<inbox>/<name>``. A folder without such a file gives no rows. Files are only opened if ``content`` is used.
     """
     files = (
         spark.read.format("binaryFile")
@@ -43,6 +51,7 @@ def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
     depth = F.size(F.split("path", "/"))
     top = F.size(F.split(F.lit(_full_path(spark, folder)), "/"))
     return files.where(depth == top + 2).select(
+        F.col("path").alias("uri"),
         F.xxhash64("path", "modificationTime", "length").alias("drop_id"),
         F.concat_ws("/", F.lit("/lake"), inbox, name).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),

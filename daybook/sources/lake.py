@@ -67,11 +67,12 @@ class Lake:
         if name not in LANDING_TABLES:
             return self.spark.read.parquet(path)
         found = read_or_none(self.spark, path)
-        if found is None:
-            columns = next(c for table, c in KNOWN_FILES.values() if table == name)
-            ddl = ", ".join(f"{c} {kind}" for c, kind in (*columns, ("ingest_date", "date")))
-            return self.spark.createDataFrame([], ddl)
-        return found.drop("inbox")
+        return self.empty(name) if found is None else found.drop("inbox")
+
+    def empty(self, name: str) -> DataFrame:
+        """A landing table's columns, without rows."""
+        columns = next(c for table, c in KNOWN_FILES.values() if table == name)
+        return self.spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in (*columns, ("ingest_date", "date"))))
 
     def orders(self) -> DataFrame:
         return self.table(FOOD_ORDERS)
