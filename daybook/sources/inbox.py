@@ -32,11 +32,11 @@ def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
     Files of any size are read by ``daybook.plans.folders``.
     """
-    return inbox_files(spark, folder).drop("uri")
+    return inbox_files(spark, folder).drop("uri", "source_path")
 
 
 def inbox_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of real inbox folders, with ``uri`` and the columns of ``csv_drops``.
+    """The CSV files of real inbox folders, with the columns of ``csv_drops``, ``source_path`` to read them by, and ``uri``, the same as in a row's ``_metadata.file_path``.
 
     Every folder directly under ``folder`` is an inbox, and the files directly in it whose names end in
     ``.csv`` are listed, with paths ``/lake/<inbox>/<name>``. A folder without such a file gives no rows. Files are only opened if ``content`` is used.
@@ -51,7 +51,8 @@ def inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     depth = F.size(F.split("path", "/"))
     top = F.size(F.split(F.lit(_full_path(spark, folder)), "/"))
     return files.where(depth == top + 2).select(
-        F.col("path").alias("uri"),
+        F.col("path").alias("source_path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.xxhash64("path", "modificationTime", "length").alias("drop_id"),
         F.concat_ws("/", F.lit("/lake"), inbox, name).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
