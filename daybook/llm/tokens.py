@@ -20,7 +20,7 @@ class WordEncoder:
 
     The tokenizers cut texts into words before they merge anything, and a single space after
     another character always starts a new word. So words can be encoded once and
-    put together again, with the ids that the whole text would get. Ids of special tokens are never produced from a text.
+    put together again, with the ids that the whole text would get. The name of a special token in a text becomes that token, as the library does by default.
     """
 
     def __init__(self, file: str, end_id: int, spaced: bool) -> None:
@@ -28,7 +28,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(file)
-        self._tokenizer.encode_special_tokens = True
         self._end_id, self._space = end_id, " " if spaced else ""
         self._clear()
 

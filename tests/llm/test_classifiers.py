@@ -71,7 +71,8 @@ def test_languages_are_told_apart_on_unseen_rows(spark):
 
 def test_loss_difference_equals_a_plain_recount(docs):
     rows = [(i, sentence(NEUTRAL[:12] if i % 2 else NEUTRAL[8:], 15), "ab"[i % 2]) for i in range(60)]
-    got = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs(rows + ODD[1:4]), F.col("source") == "b").collect()}
+    table = docs(rows + ODD[1:4]).withColumn("good", F.lit(1))
+    got = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(table, table.where("source = 'b'").select("doc_id")).collect()}
     texts = {i: (t or "").split() for i, t, _ in rows + ODD[1:4]}
     vocabulary = len({w for t in texts.values() for w in t})
 
@@ -95,4 +96,4 @@ def test_loss_difference_equals_a_plain_recount(docs):
     for i in range(0, 60, 7):
         assert got[i].target_loss == pytest.approx(loss(i, target)) and got[i].background_loss == pytest.approx(loss(i, rest))
     assert got[101].score == 0 and np.mean([got[i].score < 0 for i in range(1, 60, 2)]) > 0.9
-    assert lm_scoring.cross_entropy_difference(docs([]), F.lit(True)).count() == 0
+    assert lm_scoring.cross_entropy_difference(docs([]), docs([])).count() == 0

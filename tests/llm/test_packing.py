@@ -10,12 +10,11 @@ from daybook.llm.tokens import WordEncoder
 from odd_rows import ODD
 
 FILES = {"byte_bpe_50k.json": True, "word_bpe_49k.json": False}
-TEXTS = [t for _, t, _ in ODD] + ["a b ", " a\n b\n\nc", " \x00x \x01 y", "don't  stop\t\tit's", "<|endoftext|> x", "Ab 12 3 4", "a \n  b", "x   y"]
+TEXTS = [t for _, t, _ in ODD] + ["a b ", " a\n b\n\nc", " \x00x \x01 y", "don't  stop\t\tit's", "<|endoftext|> x", "a<|endoftext|>b  <|endoftext|> <|endoftext|>\n", "x <|startoftext|><|endoftext|>", "Ab 12 3 4", "a \n  b", "x   y"]
 
 
 def plain_ids(file, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    tokenizer.encode_special_tokens = True
     return [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
