@@ -14,13 +14,27 @@ WORD = r"[^ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Common function words of English, French, German and Spanish.
+# Common function words of English, French, German and Spanish, then of Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Polish,
+# Czech, Romanian, Hungarian, Finnish, Turkish and Indonesian.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
     "au avec ce dans de des du elle en est et il la le les ou par pas pour que qui sur un une "
     "auf das dem den der die ein eine er es ist mit nicht sich sie und von zu im für "
-    "con del el las los no o para por se su una y lo"
+    "con del el las los no o para por se su una y lo "
+    "al anche che come da della delle di gli ha i nel non più questo sono "
+    "ao como da dos e em mais mas na não os pela são uma um "
+    "aan dat een en er het niet op te van voor wordt zijn "
+    "att av det den ett för han inte och om på som är af at ikke jeg og til ved "
+    "ale czy do i jest jak na nie po się to w z że "
+    "být je jako na se pro že ve "
+    "ca cu este în mai nu și sau din pe "
+    "az egy és hogy nem van volt "
+    "että hän ja joka mutta oli on ovat "
+    "bir bu da de gibi için ile ve çok "
+    "dan dengan di ini itu tidak untuk yang"
 ).split()
+# Letters of other scripts than Latin: there the list above says nothing.
+OTHER_LETTERS = r"[\p{L}&&[^\x00-\u024F]]"
 
 
 class Rule(NamedTuple):
@@ -32,12 +46,13 @@ class Rule(NamedTuple):
     high: float | None
 
 
-# Ratios are per word, except those of lines. Texts in any of the four languages keep well inside them.
+# Ratios are per word, except those of lines. Prose in the languages above keeps well inside them, and so does text in other scripts, whose letters
+# count as if they were stop words.
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 20.0),
     Rule("symbols", "n_symbols / n_words", None, 0.25),
     Rule("exclamations", "n_exclamations / n_words", None, 0.3),
-    Rule("stop_words", "(n_stop_words + 1) / n_words", 0.02, None),
+    Rule("stop_words", "(n_stop_words + n_other_letters + 1) / n_words", 0.02, None),
     Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.5),
 )
 
@@ -94,6 +109,7 @@ def measures(text: Column) -> Column:
         _let(lines, of_lines).alias("lines"),
         long(F.regexp_count(text, F.lit(SYMBOLS))).alias("n_symbols"),
         long(F.regexp_count(text, F.lit("!"))).alias("n_exclamations"),
+        long(F.regexp_count(text, F.lit(OTHER_LETTERS))).alias("n_other_letters"),
     )
 
 
@@ -113,20 +129,20 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: s
     null id are judged like others, and other columns are ignored.
     """
     m = docs.select(F.col(id_col).alias("doc_id"), measures(F.col(text_col)).alias("m"))
-    flat = m.select("doc_id", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_exclamations")
+    flat = m.select("doc_id", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_exclamations", "m.n_other_letters")
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     failed = F.filter(F.array(*[F.when(~_passes(r), F.lit(r.name)) for r in rules]), lambda name: name.isNotNull())
     return flat.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), (~base & (F.size(failed) == 0)).alias("kept"),
-        failed.alias("failed_rules"), "n_lines", "n_stop_words", "n_exclamations",
+        failed.alias("failed_rules"), "n_lines", "n_stop_words", "n_exclamations", "n_other_letters",
     )
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with all their columns; one pass over the texts, no shuffle."""
     packed = docs.select(F.struct("*").alias("row"))
-    judged = packed.select("row", measures(F.col("row.text")).alias("m")).select("row", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_exclamations")
+    judged = packed.select("row", measures(F.col("row.text")).alias("m")).select("row", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_exclamations", "m.n_other_letters")
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.where(~base & reduce(lambda a, b: a & b, [_passes(r) for r in rules])).select("row.*")
 

@@ -136,14 +136,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
 
-    Rows without an id are kept: nothing tells them apart. Of several rows with the id that names
-    a group one stays.
+    Documents are told apart by id and text, so one whose id another text also has is only dropped for its own near copies. Rows without an id are
+    kept: nothing tells them apart. Of rows with equal id and text one stays. An empty table stays empty.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(repeated.union(surplus), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"), F.col("doc_id").isNull().alias("unnamed"))
+    ids = docs.where("doc_id is not null").select(key.alias("key"), F.col("doc_id").cast("bigint").alias("id")).distinct()
+    groups = simhash_groups(docs.select(key.alias("key"), "text"), shingle_words, max_distance, id_col="key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = join_split(groups, ids, "key").groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    kept = rows.where("not unnamed").join(first, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").union(rows.where("unnamed").select("row.*"))
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

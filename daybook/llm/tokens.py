@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 CACHED_IDS = 8_000_000
 BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")

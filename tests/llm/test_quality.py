@@ -39,6 +39,20 @@ def test_prose_stays_and_junk_goes(docs):
     assert kept.collect() == docs(rows).where("doc_id = 1").collect()
 
 
+def test_prose_in_other_languages_stays(docs):
+    rows = [
+        (1, "Старый дом стоял на холме, и сад за ним давно зарос травой, потому что никто не жил там с прошлого лета " * 2, "a"),
+        (2, "La vecchia casa sulla collina era vuota e il giardino che la circonda non è più curato da quando sono partiti", "a"),
+        (3, "Stary dom stał na wzgórzu, ale nikt w nim nie mieszkał i ogród się zapuścił po zimie, która była długa", "a"),
+    ]
+    texts = [(i, "".join(dict.fromkeys(t.partition("лета")[:2])) if i == 1 else t, s) for i, t, s in rows]
+    assert sorted(r.doc_id for r in keep_good(docs(texts)).collect()) == [1, 2, 3]
+
+
+def test_an_empty_table(docs):
+    assert quality_verdicts(docs([])).count() == 0 and keep_good(docs([])).columns == docs([]).columns
+
+
 def test_the_plan_is_one_projection(docs):
     plan = quality_verdicts(docs([(1, PROSE, "a")]).coalesce(1))._jdf.queryExecution().optimizedPlan().toString()
     assert "UDF" not in plan and "Aggregate" not in plan and "Join" not in plan

@@ -63,6 +63,13 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.columns == docs(rows).columns
 
 
+def test_texts_that_share_an_id_are_told_apart(docs):
+    first, second = (" ".join(f"{x}{i}" for i in range(200)) for x in ("one", "two"))
+    rows = [(1, first, "a"), (2, second, "a"), (2, first, "a"), (3, second, "a"), (3, "unlike the others in every word", "a"), (None, first, "a"), (None, first, "b")]
+    kept = sorted(((r.doc_id, r.text) for r in drop_near_duplicates(docs(rows)).collect()), key=str)
+    assert kept == sorted([(1, first), (2, second), (3, rows[4][1]), (None, first), (None, first)], key=str)
+
+
 def test_an_empty_table_gives_no_rows(docs):
     assert simhash_groups(docs([])).count() == 0
     assert drop_near_duplicates(docs([])).count() == 0
