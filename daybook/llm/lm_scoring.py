@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from daybook.llm.hashing import letter_slices, mix, words
 from daybook.session import scratch_path
 
-GROUP_BYTES = 12_000_000
-OWNER_BYTES = 16_000_000
+GROUP_BYTES = 7_000_000
+OWNER_BYTES = 12_000_000
 PRIOR = 20.0
 ADDED = 0.1
 ASKED = "owner int, part bigint, grams binary, target binary, background binary"
