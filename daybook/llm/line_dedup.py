@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.joins import join_split
@@ -141,6 +141,16 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return copies.where(place > F.col("first")).select(*DOC, "first_line", "last_line")
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """Runs that overlap or touch as one, so that no line of a document is listed twice."""
+    longest = runs.groupBy(*DOC, "first_line").agg(F.max("last_line").alias("last_line"))
+    order = Window.partitionBy(*DOC).orderBy("first_line")
+    reached = F.max("last_line").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first_line") <= reached + 1, 0).otherwise(1)
+    numbered = longest.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
+    return numbered.groupBy(*DOC, "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")).drop("run")
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete later copies of repeated line runs from ``text``, leaving every other column as it is.
 
@@ -149,8 +159,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Rows with equal id and text count as one document and get the same result; a null id sorts
     first; null texts stay null. Adds ``removed_lines``, replacing a column of that name.
     """
-    gone = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    cuts = repeated_runs(docs, min_words).distinct().groupBy(*DOC).agg(gone.alias("gone"))
+    gone = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
+    cuts = _merged(repeated_runs(docs, min_words)).groupBy(*DOC).agg(gone.alias("gone"))
     cuts = cuts.select(F.col("doc_id").alias("_cut_id"), F.col("sign").alias("_cut_sign"), "gone")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(cuts, (_id("row.doc_id") == F.col("_cut_id")) & (F.xxhash64("row.text") == F.col("_cut_sign")), "left")
