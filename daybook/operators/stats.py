@@ -61,7 +61,8 @@ def _moment_aggregates(measure: str, weight: Column, median: str) -> list[Column
     return out
 
 
-def _finish(measure: str) -> list[Column]:
+def final_statistics(measure: str) -> list[Column]:
+    """The seven statistics ``<measure>_<stat>`` from the columns ``<measure>__n, __s, __q, __min, __max`` and ``__med``."""
     n = F.coalesce(F.col(f"{measure}__n"), F.lit(0)).cast("bigint")
     s = F.col(f"{measure}__s")
     q = F.col(f"{measure}__q")
@@ -112,6 +113,6 @@ def cent_stats(
     grouped = rows.groupBy(*keys).agg(*aggs, *extra)
     finals: list[Column] = []
     for m in measures:
-        finals.extend(_finish(m))
+        finals.extend(final_statistics(m))
     extra_cols = [c for c in grouped.columns if c not in keys and "__" not in c]
     return grouped.select(*[F.col(k) for k in keys], *[F.col(c) for c in extra_cols], *finals)

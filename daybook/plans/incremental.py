@@ -25,7 +25,7 @@ replay
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,18 +144,23 @@ def _is_new(rows: DataFrame, start: dt.date, end: dt.date) -> Column:
     return _between(start, end) | F.coalesce(F.col("landed_on").between(F.lit(start), F.lit(end)), F.lit(False))
 
 
-def channel_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
-    """Business days with joined channel-report rows that contain a row landed in ``[start, end]``.
+def _row_test(start: dt.date, end: dt.date, new: Column | None) -> Callable[[DataFrame], Column]:
+    return lambda rows: _is_new(rows, start, end) if new is None else new
+
+
+def channel_touched_days(lake: Lake, start: dt.date, end: dt.date, new: Column | None = None) -> DataFrame:
+    """Business days with joined channel-report rows that contain a row landed in ``[start, end]``, or one that ``new`` names.
 
     ``new_rows`` counts them. A channel without a type is in no report, but its orders' days are
     touched when its row is new: it may have had a type before.
     """
+    in_question = _row_test(start, end, new)
     channels, orders, deliveries = (_landed(t, end) for t in (lake.channels(), lake.orders(), lake.deliveries()))
     latest = latest_channels(channels)
     ch = latest.select(
-        F.col("channel_id").cast("bigint").alias("channel_id"), "channel_type", _is_new(latest, start, end).alias("__channel_new")
+        F.col("channel_id").cast("bigint").alias("channel_id"), "channel_type", in_question(latest).alias("__channel_new")
     ).where(F.col("channel_type").isNotNull() | F.col("__channel_new"))
-    columns = [F.col("channel_id").cast("bigint").alias("channel_id"), *null_safe_key("delivery_order_id"), _is_new(orders, start, end).alias(NEW)]
+    columns = [F.col("channel_id").cast("bigint").alias("channel_id"), *null_safe_key("delivery_order_id"), in_question(orders).alias(NEW)]
     # Orders are counted per key and day first, so a key shared by many costs one row a day.
     is_new = F.col(NEW) | F.col("__channel_new")
     o = (
@@ -166,23 +171,24 @@ def channel_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
     d = (
         delivered(deliveries)
         .groupBy(*null_safe_key("delivery_order_id"))
-        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(_is_new(deliveries, start, end)).alias("__b_new"))
+        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(in_question(deliveries)).alias("__b_new"))
     )
     return _days_with_new_rows(o.join(d, list(KEY)))
 
 
-def payment_touched_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
-    """Business days with joined payment-report rows that contain a row landed in ``[start, end]``, and their count."""
+def payment_touched_days(lake: Lake, start: dt.date, end: dt.date, new: Column | None = None) -> DataFrame:
+    """Business days with joined payment-report rows that contain a row landed in ``[start, end]``, or one that ``new`` names, and their count."""
+    in_question = _row_test(start, end, new)
     orders, payments = _landed(lake.orders(), end), _landed(lake.payments(), end)
     o = (
-        dated_orders(orders, [*null_safe_key("payment_order_id"), _is_new(orders, start, end).alias(NEW)])
+        dated_orders(orders, [*null_safe_key("payment_order_id"), in_question(orders).alias(NEW)])
         .groupBy(*KEY, *DAY)
         .agg(F.count_if(NEW).alias("__new"), F.count_if(~F.col(NEW)).alias("__old"))
     )
     p = (
         paid(payments)
         .groupBy(*null_safe_key("payment_order_id"))
-        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(_is_new(payments, start, end)).alias("__b_new"))
+        .agg(F.count(F.lit(1)).alias("__b"), F.count_if(in_question(payments)).alias("__b_new"))
     )
     return _days_with_new_rows(o.join(p, list(KEY)))
 

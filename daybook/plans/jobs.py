@@ -50,7 +50,7 @@ def job_cursor(spark: SparkSession, runlog_path: str, job: str, run_date) -> dt.
     return SCHEDULE_START if log is None else cursor_for(log, job, run_date)
 
 
-def _rewrite_days(spark: SparkSession, report: DataFrame, report_path: str, days: set[tuple]) -> int:
+def rewrite_days(spark: SparkSession, report: DataFrame, report_path: str, days: set[tuple]) -> int:
     """Write ``report`` and clear those of ``days`` (year, month, day) it has no rows for.
 
     The report is computed once, into a scratch table; returns how many partitions it fills.
@@ -101,7 +101,7 @@ def run_report_job(
         else:
             build = inc.channel_window_report if job == CHANNEL_JOB else inc.payment_window_report
             report = build(spark, lake_root, end, cursor=start)
-            outcome.days_written = _rewrite_days(spark, report, report_path, set())
+            outcome.days_written = rewrite_days(spark, report, report_path, set())
     elif mode == RESTATE:
         outcome.days_written = restate(lake, report_path, job, start, end)[0]
     else:
@@ -123,7 +123,7 @@ def restate(lake: Lake, report_path: str, job: str, start: dt.date, end: dt.date
     )
     touched_days = inc.collected_days(lake.spark, touched(lake, start, end).drop("new_rows"))
     days = touched_days.select(*PARTITION_COLUMNS).distinct()
-    filled = _rewrite_days(lake.spark, restated(lake, days, end), report_path, {tuple(r) for r in days.collect()})
+    filled = rewrite_days(lake.spark, restated(lake, days, end), report_path, {tuple(r) for r in days.collect()})
     return filled, touched_days
 
 
@@ -133,7 +133,7 @@ def write_full_report(lake: Lake, report_path: str, job: str) -> int:
         report = channel_stats(full.full_channel_rows(lake)).select(*CHANNEL_REPORT_COLUMNS)
     else:
         report = payment_stats(full.full_payment_rows(lake)).select(*PAYMENT_REPORT_COLUMNS)
-    return _rewrite_days(lake.spark, report, report_path, _written_days(lake.spark, report_path))
+    return rewrite_days(lake.spark, report, report_path, _written_days(lake.spark, report_path))
 
 
 def run_replay_job(
@@ -151,7 +151,7 @@ def run_replay_job(
     Returns how many days the report holds."""
     build = inc.channel_replay_report if job == CHANNEL_JOB else inc.payment_replay_report
     report = build(spark, lake_root, first, last).drop(inc.RUN_DATE)
-    days = _rewrite_days(spark, report, report_path, _written_days(spark, report_path))
+    days = rewrite_days(spark, report, report_path, _written_days(spark, report_path))
     append_cursor(spark, runlog_path, job, last)
     return days
 
@@ -167,7 +167,7 @@ def run_full_job(spark: SparkSession, lake_root: str, report_path: str, job: str
         if job == CHANNEL_JOB
         else (full.payment_daily_stats_full, full.payment_unreadable_count)
     )
-    days = _rewrite_days(spark, build(spark, lake_root), report_path, set())
+    days = rewrite_days(spark, build(spark, lake_root), report_path, set())
     return days, unreadable(spark, lake_root).first()["rows"]
 
 
