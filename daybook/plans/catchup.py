@@ -50,25 +50,39 @@ def land_drops(spark: SparkSession, drops: DataFrame, consumed: DataFrame, state
 
     ``consumed`` is an earlier ledger. All files of a run show up together, once their ledger rows are written.
     """
-    key = [*ingest.VERSION, "status"]
-    seen = consumed.select(*key).unionByName(loads.ledger(spark, state).select(*key))
-    plan = ingest.read_plan(ingest.pending_versions(drops, seen, run_date))
-    plan = plan.withColumns({
-        "load": F.lit(loads.new_load()), "file": F.xxhash64(*ingest.VERSION), "landed_on": F.lit(as_date(run_date)),
-    }).persist()
+    plan = ingest.read_plan(ingest.pending_versions(drops, all_outcomes(spark, consumed, state), run_date))
+    plan = as_load(plan, run_date).persist()
     try:
-        if plan.isEmpty():
-            return
-        for stem, (table, columns) in KNOWN_FILES.items():
-            files = plan.where((F.col("status") == ingest.LANDED) & (F.col("table_name") == stem))
-            rows = typed_records(file_records(files), stem)
-            loads.stage(rows.select(*[c for c, _ in columns], *loads.PLACE), table_path(state, table))
-        ingest.land_unknown_tables(plan, state)
-        loads.commit(ingest.ledger_rows(plan, "load", "file", "landed_on"), state)
+        land_load(plan, state)
     finally:
         plan.unpersist()
 
 
+def all_outcomes(spark: SparkSession, earlier: DataFrame, state: str) -> DataFrame:
+    """Versions and their status, from an earlier ledger and the one under ``state``."""
+    key = [*ingest.VERSION, "status"]
+    return earlier.select(*key).unionByName(loads.ledger(spark, state).select(*key))
+
+
+def as_load(plan: DataFrame, run_date) -> DataFrame:
+    """``read_plan`` rows as one new load of ``run_date``."""
+    return plan.withColumns({
+        "load": F.lit(loads.new_load()), "file": F.xxhash64(*ingest.VERSION), "landed_on": F.lit(as_date(run_date)),
+    })
+
+
+def land_load(plan: DataFrame, state: str) -> None:
+    """Stage the rows of a load's LANDED files, then record all its files, which shows the rows. ``plan`` is read several times."""
+    if plan.isEmpty():
+        return
+    for stem, (table, columns) in KNOWN_FILES.items():
+        files = plan.where((F.col("status") == ingest.LANDED) & (F.col("table_name") == stem))
+        rows = typed_records(file_records(files), stem)
+        loads.stage(rows.select(*[c for c, _ in columns], *loads.PLACE), table_path(state, table))
+    ingest.land_unknown_tables(plan, state)
+    loads.commit(ingest.ledger_rows(plan, "load", "file", "landed_on"), state)
+
+
 def catch_up(spark: SparkSession, root: str, state: str, drops: DataFrame, run_date) -> dict[str, DataFrame]:
     """Land what is pending in ``drops`` and bring both reports under ``state`` up to ``run_date``.
 

@@ -123,19 +123,34 @@ def _position(name: str) -> Column:
     return F.array_position(F.col("header"), F.lit(name)).cast("int")
 
 
+def _converts(value: Column, kind: str) -> Column:
+    reads = value.try_cast(kind).isNotNull()
+    return reads & value.rlike(NUMBER) if kind == "double" else reads
+
+
+def first_bad_value(row: Column, table_col: Column) -> Column:
+    """``at, column_name, value`` of a record's first non-null value, in header order, of a typed column that does not convert; NULL if there is none."""
+    found = F.lit(None)
+    for stem, (_, columns) in KNOWN_FILES.items():
+        bad = []
+        for name, kind in columns:
+            if kind != "string":
+                value = nullify(field_of(row, _position(name)))
+                named = F.struct(_position(name).alias("at"), F.lit(name).alias("column_name"), value.alias("value"))
+                bad.append(F.when(value.isNotNull() & ~_converts(value, kind), named))
+        found = F.when(table_col == stem, F.array_min(F.array(*bad))).otherwise(found)
+    return found
+
+
 def bad_value(row: Column, table_col: Column) -> Column:
     """TRUE when a record holds a non-null value of a typed column that does not convert."""
     cond = F.lit(False)
     for stem, (_, columns) in KNOWN_FILES.items():
         per = F.lit(False)
         for name, kind in columns:
-            if kind == "string":
-                continue
-            v = nullify(field_of(row, _position(name)))
-            reads = v.try_cast(kind).isNotNull()
-            if kind == "double":
-                reads = reads & v.rlike(NUMBER)
-            per = per | (v.isNotNull() & ~reads)
+            if kind != "string":
+                v = nullify(field_of(row, _position(name)))
+                per = per | (v.isNotNull() & ~_converts(v, kind))
         cond = F.when(table_col == stem, per).otherwise(cond)
     return cond
 
