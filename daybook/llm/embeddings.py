@@ -21,7 +21,8 @@ WHOLE = 512
 NEAREST = 6
 AUDITED = 200
 CHUNK = 2048
-LISTS = "node bigint, near bigint, cosine double"
+CENTRED = 1000
+LISTS = "node bigint, near bigint, cosine double, close boolean"
 SLACK = 1e-9
 
 
@@ -38,14 +39,23 @@ def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sized(units: DataFrame, whole: int) -> DataFrame:
-    """Add ``kind``, which vectors of one label and length share, how ``many`` these are, and ``bits``.
+    """Add ``kind``, which vectors of one label and length share, how ``many`` these are, ``bits`` and their ``centre``.
 
-    That many random planes leave about ``CELL`` vectors of the kind in a cell; up to ``whole`` vectors stay in one cell.
+    That many random planes leave about ``CELL`` vectors of the kind in a cell; up to ``whole`` vectors stay in one cell. The planes of larger kinds
+    pass through their centre, so that vectors with a common direction spread as well. It is the mean of about ``CENTRED`` vectors; where it lies only affects speed.
     """
-    units = units.select("node", "label", "unit", F.xxhash64("label", F.octet_length("unit")).alias("kind"))
+    units = units.select("*", F.xxhash64("label", F.octet_length("unit")).alias("kind"))
     counts = units.groupBy("kind").agg(F.count("*").alias("many"))
     bits = F.when(F.col("many") <= whole, 0).otherwise(F.ceil(F.log2(F.col("many") / CELL))).cast("int")
-    return cut_lineage(join_split(units, broadcast_small(counts), "kind").withColumn("bits", bits))
+    units = cut_lineage(join_split(units, broadcast_small(counts), "kind").withColumn("bits", bits))
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), "node"), F.lit(1 << 40)).cast("double") * F.col("many") < F.lit(float(CENTRED << 40))
+    centres = units.where((F.col("bits") > 0) & drawn).select("kind", "unit").groupBy("kind").applyInPandas(_centre, "kind bigint, centre binary")
+    return cut_lineage(join_split(units, broadcast_small(cut_lineage(centres)), "kind", "left"))
+
+
+def _centre(rows: pd.DataFrame) -> pd.DataFrame:
+    x = np.frombuffer(b"".join(rows["unit"]), "<f8").reshape(len(rows), -1)
+    return pd.DataFrame({"kind": rows["kind"].iloc[:1], "centre": [x.mean(axis=0).astype("<f4").tobytes()]})
 
 
 def _cells(tables: range):
@@ -55,11 +65,13 @@ def _cells(tables: range):
         for rows in batches:
             for table in tables:
                 cells = []
-                for unit, bits in zip(rows["unit"], rows["bits"].tolist()):
+                for unit, bits, centre in zip(rows["unit"], rows["bits"].tolist(), rows["centre"]):
                     x = np.frombuffer(unit, "<f8")
                     planes = _planes(table, bits, len(x))
+                    if centre is not None:
+                        x = x - np.frombuffer(centre, "<f4")
                     cells.append(hash((table, len(x), int((planes @ x > 0) @ (1 << np.arange(bits))))))
-                yield rows.drop(columns="bits").assign(cell=np.array(cells, dtype=np.int64))
+                yield rows.drop(columns=["bits", "centre"]).assign(cell=np.array(cells, dtype=np.int64))
 
     return run
 
@@ -75,7 +87,7 @@ def _planes(table: int, bits: int, size: int) -> np.ndarray:
 
 
 def _in_cells(units: DataFrame, tables: range) -> DataFrame:
-    placed = units.select("node", "label", "unit", "bits").mapInPandas(_cells(tables), "node bigint, label string, unit binary, cell bigint")
+    placed = units.select("node", "label", "unit", "radius", "bits", "centre").mapInPandas(_cells(tables), "node bigint, label string, unit binary, radius double, cell bigint")
     return placed.withColumn("cell", F.xxhash64("cell", "label"))
 
 
@@ -94,7 +106,7 @@ def fold(units: DataFrame, threshold: float) -> DataFrame:
     ball try again in other cells, and in the end stand alone.
     """
     half = math.cos(math.acos(threshold) / 2) + SLACK
-    left, balls = _sized(units, CELL), None
+    left, balls = _sized(units.withColumn("radius", F.lit(0.0)), CELL), None
     for table in range(FOLDS):
         placed = _in_cells(left, range(table, table + 1))
         heads = placed.groupBy("cell").agg(F.min(F.struct("node", "unit")).alias("first")).select("cell", F.col("first.node").alias("head"), F.col("first.unit").alias("other"))
@@ -106,12 +118,18 @@ def fold(units: DataFrame, threshold: float) -> DataFrame:
     return cut_lineage(balls.union(left.select("node", F.col("node").alias("head"), F.lit(1.0))))
 
 
-def _closest(rows: pd.DataFrame, floor: float) -> pd.DataFrame:
-    """Within every ``spot``, each vector's nearest few and all others above ``floor``."""
+def _floors(radius: np.ndarray, other: np.ndarray, reach: float) -> np.ndarray:
+    """Least cosine of two heads at which members of their balls can be within the angle ``reach``: ``cos(reach + radius + other)`` for all pairs."""
+    wide = reach + radius
+    return np.outer(np.cos(wide), np.cos(other)) - np.outer(np.sin(wide), np.sin(other)) - SLACK
+
+
+def _closest(rows: pd.DataFrame, reach: float) -> pd.DataFrame:
+    """Within every ``spot``, each vector's nearest few and all others that are ``close``: balls around both may hold linked members."""
     rows = rows.sort_values("spot", kind="stable")
-    spot, node, unit = rows["spot"].to_numpy(), rows["node"].to_numpy(), rows["unit"].to_numpy()
+    spot, node, unit, radius = (rows[c].to_numpy() for c in ("spot", "node", "unit", "radius"))
     cuts = np.r_[0, np.flatnonzero(np.diff(spot)) + 1, len(spot)]
-    nodes, nears, cosines = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    nodes, nears, cosines, closes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, bool)]
     for first, last in zip(cuts[:-1], cuts[1:]):
         if last - first < 2:
             continue
@@ -121,64 +139,65 @@ def _closest(rows: pd.DataFrame, floor: float) -> pd.DataFrame:
         for at in range(0, len(own), 1024):
             cosine = x[at : at + 1024] @ x.T
             least = np.partition(cosine, -few, axis=1)[:, -few]
-            i, j = np.nonzero(cosine >= np.minimum(least, floor)[:, None])
-            i, j, value = i[at + i != j], j[at + i != j], cosine[i, j][at + i != j]
+            close = cosine >= _floors(radius[first:last][at : at + 1024], radius[first:last], reach)
+            i, j = np.nonzero(close | (cosine >= least[:, None]))
+            i, j = i[at + i != j], j[at + i != j]
             nodes.append(own[at + i])
             nears.append(own[j])
-            cosines.append(value)
-    return pd.DataFrame({"node": np.concatenate(nodes), "near": np.concatenate(nears), "cosine": np.concatenate(cosines)})
+            cosines.append(cosine[i, j])
+            closes.append(close[i, j])
+    return pd.DataFrame({"node": np.concatenate(nodes), "near": np.concatenate(nears), "cosine": np.concatenate(cosines), "close": np.concatenate(closes)})
 
 
-def _best(lists: DataFrame, floor: float) -> DataFrame:
-    """Keep each node's nearest few; a list full of close neighbours grows to hold all above ``floor``."""
+def _best(lists: DataFrame) -> DataFrame:
+    """Keep each node's nearest few; a list full of close neighbours grows to hold them all."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "near"))
-    lists = lists.groupBy("node", "near").agg(F.max("cosine").alias("cosine"))
-    return lists.withColumn("rank", rank).where((F.col("rank") <= NEAREST) | (F.col("cosine") >= floor)).drop("rank")
+    lists = lists.groupBy("node", "near").agg(F.max("cosine").alias("cosine"), F.bool_or("close").alias("close"))
+    return lists.withColumn("rank", rank).where((F.col("rank") <= NEAREST) | F.col("close")).drop("rank")
 
 
-def neighbour_graph(units: DataFrame, floor: float) -> DataFrame:
-    """Pairs ``node, near, cosine`` of one label with a cosine of at least ``floor``.
+def neighbour_graph(units: DataFrame, reach: float) -> DataFrame:
+    """Pairs ``node, near, cosine`` of one label whose balls, of the given ``radius``, may hold members within the angle ``reach``.
 
     Labels of up to ``WHOLE`` vectors are compared pair by pair, larger ones by NN-descent. Its lists start from random cells.
-    In each round every node introduces its neighbours, and those it is a neighbour of, to each other. Once a round finds no new pair above
-    ``floor``, further random cells and an audit look for pairs that the lists lack. It ends only when these find none either; every
+    In each round every node introduces its neighbours, and those it is a neighbour of, to each other. Once a round finds no new close
+    pair, further random cells and an audit look for pairs that the lists lack. It ends only when these find none either; every
     other turn adds pairs, so it does end.
     """
     shares = max(1, units.count() // 500)
 
     def closest(df: DataFrame, key: str) -> DataFrame:
         spot = F.xxhash64(key, "label", F.octet_length("unit"))
-        dealt = df.select(spot.alias("spot"), "node", "unit").withColumn("share", F.pmod("spot", F.lit(shares)))
-        return dealt.groupBy("share").applyInPandas(lambda rows: _closest(rows, floor), LISTS)
+        dealt = df.select(spot.alias("spot"), "node", "unit", "radius").withColumn("share", F.pmod("spot", F.lit(shares)))
+        return dealt.groupBy("share").applyInPandas(lambda rows: _closest(rows, reach), LISTS)
 
     units = _sized(units, WHOLE)
-    exact = cut_lineage(closest(_in_cells(units.where("bits = 0"), range(1)), "cell").where(F.col("cosine") >= floor))
+    exact = cut_lineage(closest(_in_cells(units.where("bits = 0"), range(1)), "cell").where("close"))
     units = units.where("bits > 0")
     if units.isEmpty():
         return exact
-    lists = cut_lineage(_best(closest(_in_cells(units, range(TABLES)), "cell"), floor))
-    vectors = units.select(F.col("node").alias("near"), "label", "unit")
-    close, found, table = -1, lists.where(F.col("cosine") >= floor).count(), TABLES
+    lists = cut_lineage(_best(closest(_in_cells(units, range(TABLES)), "cell")))
+    vectors = units.select(F.col("node").alias("near"), "label", "unit", "radius")
+    close, found, table = -1, lists.where("close").count(), TABLES
     while found > close:
         close = found
         both = lists.select("node", "near").union(lists.select("near", "node")).union(lists.select("node", "node")).distinct()
-        pairs = join_split(both, vectors, "near").select(F.col("node").alias("host"), F.col("near").alias("node"), "label", "unit")
-        lists = cut_lineage(_best(lists.union(closest(pairs, "host")), floor))
-        found = lists.where(F.col("cosine") >= floor).count()
+        pairs = join_split(both, vectors, "near").select(F.col("node").alias("host"), F.col("near").alias("node"), "label", "unit", "radius")
+        lists = cut_lineage(_best(lists.union(closest(pairs, "host"))))
+        found = lists.where("close").count()
         if found == close:
             more = closest(_in_cells(units, range(table, table + TABLES)), "cell")
-            lists = cut_lineage(_best(lists.union(more).union(_audit(units, lists, floor, table)), floor))
-            found, table = lists.where(F.col("cosine") >= floor).count(), table + TABLES
-    return exact.union(lists.where(F.col("cosine") >= floor))
+            lists = cut_lineage(_best(lists.union(more).union(_audit(units, lists, reach, table))))
+            found, table = lists.where("close").count(), table + TABLES
+    return exact.union(lists.where("close"))
 
 
-def _audit(units: DataFrame, lists: DataFrame, floor: float, seed: int) -> DataFrame:
-    """Pairs above ``floor`` of some nodes of every label, found by comparing them with all its vectors.
+def _audit(units: DataFrame, lists: DataFrame, reach: float, seed: int) -> DataFrame:
+    """Close pairs of some nodes of every label, found by comparing them with all its vectors.
 
-    About ``AUDITED`` nodes are drawn from those with a neighbour above or little below ``floor``, and as many from the others.
+    About ``AUDITED`` nodes are drawn from those with a neighbour that is close or nearly so, and as many from the others.
     """
-    verge = math.cos(min(math.pi, 1.25 * math.acos(max(-1.0, floor))))
-    near = lists.where(F.col("cosine") >= verge).select("node").distinct().withColumn("linked", F.lit(True))
+    near = lists.where(F.col("close") | (F.col("cosine") >= math.cos(min(math.pi, 1.25 * reach)))).select("node").distinct().withColumn("linked", F.lit(True))
     nodes = units.select("node", "kind", "many").join(near, "node", "left").withColumn("group", F.xxhash64("kind", "linked"))
     sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
     drawn = F.pmod(F.xxhash64(F.lit(SEED + seed), "node"), F.lit(1 << 40)).cast("double") * F.col("size") < F.lit(float(AUDITED << 40))
@@ -193,14 +212,15 @@ def _audit(units: DataFrame, lists: DataFrame, floor: float, seed: int) -> DataF
         x = np.frombuffer(b"".join(rows["unit"]), "<f8").reshape(len(rows), -1)
         own, other = node[asks], node[~asks]
         cosine = x[asks] @ x[~asks].T
-        i, j = np.nonzero((cosine >= floor) & (own[:, None] != other))
-        return pd.DataFrame({"node": np.r_[own[i], other[j]], "near": np.r_[other[j], own[i]], "cosine": np.tile(cosine[i, j], 2)})
+        radius = rows["radius"].to_numpy()
+        i, j = np.nonzero((cosine >= _floors(radius[asks], radius[~asks], reach)) & (own[:, None] != other))
+        return pd.DataFrame({"node": np.r_[own[i], other[j]], "near": np.r_[other[j], own[i]], "cosine": np.tile(cosine[i, j], 2), "close": True})
 
-    return both.select("kind", "chunk", "node", "unit", "asks").groupBy("kind", "chunk").applyInPandas(compare, LISTS)
+    return both.select("kind", "chunk", "node", "unit", "radius", "asks").groupBy("kind", "chunk").applyInPandas(compare, LISTS)
 
 
 def embedding_links(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``threshold``.
+    """Link vectors of one label whose cosine is at least ``threshold`` (0 or more).
 
     ``vectors`` has ``vec_id, embedding, label``. Returns for every row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     ``vec_id`` reachable by links) and ``kept`` (the row's own id names its component). Vectors that are null, empty, zero or hold null or
@@ -216,9 +236,8 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     balls = fold(units, threshold)
     angle = F.acos(F.least("cosine", F.lit(1.0)))
     heads = cut_lineage(balls.groupBy("head").agg(F.count("*").alias("size"), F.max(angle).alias("radius")))
-    widest, reach = heads.agg(F.max("radius")).first()[0] or 0.0, math.acos(threshold)
-    single = units.join(heads.select(F.col("head").alias("node")), "node", "left_semi")
-    graph = neighbour_graph(single, math.cos(min(math.pi, reach + 2 * widest)) - SLACK)
+    reach = math.acos(threshold)
+    graph = neighbour_graph(units.join(heads.select(F.col("head").alias("node"), "radius"), "node"), reach)
     a, b = (heads.select(F.col("head").alias(k), F.col("size").alias(f"{k}_size"), F.col("radius").alias(f"{k}_radius")) for k in ("node", "near"))
     pairs = graph.select(F.least("node", "near").alias("node"), F.greatest("node", "near").alias("near"), "cosine").dropDuplicates(["node", "near"])
     pairs = join_split(join_split(pairs, a, "node"), b, "near")

@@ -33,3 +33,16 @@ def test_small_labels_keep_their_links_beside_a_large_one(spark):
 def test_rare_links_of_a_large_label_are_all_found(spark):
     found = linked(spark, {"large": paired(np.random.default_rng(4), 30_000, 150)})
     assert (found["n_links"] == (found["vec_id"] >= 30_000)).all()
+
+
+def test_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    x = np.float64([12.0] + [0.0] * 63) + rng.standard_normal((6000, 64))
+    x[3000:3400] = x[:400] + 0.2 * rng.standard_normal((400, 64))
+    x[3400:3600] = x[7] + 0.1 * rng.standard_normal((200, 64))
+    threshold = 0.98
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= threshold).sum(axis=1) - 1
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(6000), "embedding": x.tolist(), "label": "one"}), "vec_id bigint, embedding array<double>, label string")
+    found = embedding_links(table, threshold).toPandas().sort_values("vec_id")
+    assert (found["n_links"].to_numpy() == want).all() and 400 < (want > 0).sum() < 3000
