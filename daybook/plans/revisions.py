@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from daybook.functions.cents import cents
 from daybook.operators.keys import hot_keys
-from daybook.operators.stats import STATISTICS, cent_stats
+from daybook.operators.stats import STATISTICS, final_statistics
 from daybook.plans.reports import CHANNEL_MEASURES, DAY, PAYMENT_MEASURES, dated_orders, delivered, paid
 from daybook.sources.lake import Lake
 from daybook.sources.runlog import CHANNEL_JOB, PAYMENT_JOB
 
 KNOWN_ON = "known_on"
 GROUP = ("report", *DAY, "label", "measure")
+# Neighbouring values of a group that are counted together.
+STRETCH = 128
 
 
 def _by_measure(rows: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -97,18 +99,57 @@ def payment_events(lake: Lake) -> DataFrame:
     return values.withColumnRenamed("payment_method", "label").select(F.lit(PAYMENT_JOB).alias("report"), *GROUP[1:], "cents", KNOWN_ON, "w")
 
 
+def _value_at(events: Column, day: Column, rank: Column) -> Column:
+    """The value of a rank, from 0, among those held on ``day``; ``events`` (``cents, w, known_on``) are in order.
+
+    What leaves a value comes before what joins it, so the count never runs ahead of what is held.
+    """
+    start = F.struct(rank.alias("left"), F.lit(None).cast("bigint").alias("cents"))
+
+    def step(at: Column, event: Column) -> Column:
+        left = at["left"] - event["w"]
+        return F.struct(left.alias("left"), F.coalesce(at["cents"], F.when(left < 0, event["cents"])).alias("cents"))
+
+    return F.aggregate(F.filter(events, lambda event: event[KNOWN_ON] <= day), start, step)["cents"]
+
+
 def revisions(events: DataFrame) -> DataFrame:
-    """The days on which a group's statistics changed, with ``change`` (added, changed or removed) and the statistics from that day on."""
+    """The days on which a group's statistics changed, with ``change`` (added, changed or removed) and the statistics from that day on.
+
+    A group's values are cut into stretches of ``STRETCH`` neighbours. Counts and sums are carried from day to day by stretch, and only the
+    stretches that hold a day's smallest, middle and largest values are opened, so no day needs a copy of all values.
+    """
     net = events.groupBy(*GROUP, "cents", KNOWN_ON).agg(F.sum("w").alias("w")).where("w <> 0")
     days = net.groupBy(*GROUP).agg(F.sort_array(F.collect_set(KNOWN_ON)).alias("days"))
-    later = F.filter("days", lambda day: day >= F.col("since"))
-    spread = net.withColumnRenamed(KNOWN_ON, "since").join(days, list(GROUP)).select(*GROUP, "cents", "w", F.explode(later).alias(KNOWN_ON))
-    held = spread.groupBy(*GROUP, KNOWN_ON, "cents").agg(F.sum("w").alias("w")).where("w > 0")
-    stats = cent_stats(held.withColumnRenamed("cents", "value"), [*GROUP, KNOWN_ON], ["value"]).withColumnsRenamed({f"value_{s}": s for s in STATISTICS})
-    now = stats.select(*GROUP, KNOWN_ON, F.struct(*STATISTICS).alias("now"))
-    states = days.select(*GROUP, F.explode("days").alias(KNOWN_ON)).join(now, [*GROUP, KNOWN_ON], "left")
+    number = F.dense_rank().over(Window.partitionBy(*GROUP).orderBy("cents"))
+    cut = net.withColumn("stretch", F.floor((number - 1) / STRETCH))
+
+    has, big = F.col("cents").isNotNull(), "decimal(38,0)"
+    c, w = F.col("cents").cast(big), F.col("w").cast(big)
+    sums = {"rows": F.col("w"), "n": F.when(has, F.col("w")).otherwise(0), "s": F.coalesce(c * w, F.lit(0).cast(big)), "q": F.coalesce(c * c * w, F.lit(0).cast(big))}
+    moves = cut.groupBy(*GROUP, "stretch", F.col(KNOWN_ON).alias("since")).agg(*[F.sum(x).alias(name) for name, x in sums.items()])
+    by_day = Window.partitionBy(*GROUP, "stretch").orderBy("since")
+    held = moves.select(*GROUP, "stretch", "since", F.lead("since").over(by_day).alias("until"), *[F.sum(x).over(by_day).alias(x) for x in sums])
+    valid = F.filter("days", lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until"))))
+    daily = held.join(days, list(GROUP)).select(*GROUP, "stretch", *sums, F.explode(valid).alias(KNOWN_ON))
+
+    state = Window.partitionBy(*GROUP, KNOWN_ON)
+    daily = daily.withColumns({"before": F.sum("n").over(state.orderBy("stretch")) - F.col("n"), "all": F.sum("n").over(state)})
+    ranks = {"min": F.lit(0).cast("bigint"), "low": F.expr("(all - 1) div 2"), "high": F.expr("all div 2"), "max": F.col("all") - 1}
+    daily = daily.withColumns({name: F.when((rank >= F.col("before")) & (rank < F.col("before") + F.col("n")), rank - F.col("before")) for name, rank in ranks.items()})
+    opened = cut.where(has).groupBy(*GROUP, "stretch").agg(F.sort_array(F.collect_list(F.struct("cents", "w", KNOWN_ON))).alias("events"))
+    wanted = daily.where(F.coalesce(*ranks).isNotNull()).select(*GROUP, KNOWN_ON, "stretch", *ranks).join(opened, [*GROUP, "stretch"])
+    found = wanted.select(*GROUP, KNOWN_ON, *[F.when(F.col(r).isNotNull(), _value_at(F.col("events"), F.col(KNOWN_ON), F.col(r))).alias(r) for r in ranks])
+    none = F.lit(None)
+    parts = daily.select(*GROUP, KNOWN_ON, *sums, *[none.cast("bigint").alias(r) for r in ranks]).unionByName(found, allowMissingColumns=True)
+    states = parts.groupBy(*GROUP, KNOWN_ON).agg(
+        F.sum("rows").alias("rows"), *[F.sum(x).alias(f"value__{x}") for x in ("n", "s", "q")], *[F.max(r).alias(f"value__{r}") for r in ranks]
+    ).withColumn("value__med", F.col("value__low") * F.lit(0.5) + F.col("value__high") * F.lit(0.5))
+
+    stats = states.select(*GROUP, KNOWN_ON, "rows", *final_statistics("value")).withColumnsRenamed({f"value_{s}": s for s in STATISTICS})
+    now = stats.select(*GROUP, KNOWN_ON, F.when(F.col("rows") > 0, F.struct(*STATISTICS)).alias("now"))
     before = F.lag("now").over(Window.partitionBy(*GROUP).orderBy(KNOWN_ON))
-    differing = states.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
+    differing = now.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
     change = F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")
     return differing.select("report", KNOWN_ON, *GROUP[1:], change.alias("change"), "now.*")
 
