@@ -26,6 +26,7 @@ from daybook.session import scratch_path
 
 BLOCK = 4096
 SLOTS = 4096
+LANES = 1024
 HEADER = struct.Struct("<2sII")
 SEGMENT_BYTES = 12_000_000
 SEGMENT = "part int, doc_ids array<bigint>, sizes array<int>, blocks array<binary>"
@@ -94,22 +95,33 @@ def _active(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(-sizes, -np.arange(int(sizes[0])), side="left") if len(sizes) else np.zeros(0, int)
 
 
+def _groups(count: int) -> Iterator[slice]:
+    """Cut ``count`` blocks into even groups of at most ``LANES``, which bounds the memory of a coder."""
+    groups = -(-count // LANES)
+    for i in range(groups):
+        yield slice(count * i // groups, count * (i + 1) // groups)
+
+
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Cut ids (each below 65,536) into blocks and code these side by side.
+    """Cut ids (each below 65,536) into blocks and code these, up to ``LANES`` side by side."""
+    return [block for part in _groups(-(-len(ids) // BLOCK)) for block in _encode_group(ids[part.start * BLOCK : part.stop * BLOCK])]
+
+
+def _encode_group(ids: np.ndarray) -> list[bytes]:
+    """Code all blocks of ``ids`` side by side.
 
     The coder keeps a 48-bit window: every symbol narrows the range to its share, and 16 bits leave the
     window when the range gets short. A carry is added to the word that left last and passed on at the end.
     """
     count = -(-len(ids) // BLOCK)
     sizes = np.full(count, BLOCK)
-    if count:
-        sizes[-1] = len(ids) - BLOCK * (count - 1)
-    padded = np.zeros(count * BLOCK, dtype=np.int64)
+    sizes[-1] = len(ids) - BLOCK * (count - 1)
+    padded = np.zeros(count * BLOCK, dtype=np.uint16)
     padded[: len(ids)] = ids
     grid = np.ascontiguousarray(padded.reshape(count, BLOCK).T)
     model = _Model(count)
     low, span = np.zeros(count, dtype=np.int64), np.full(count, 1 << 48, dtype=np.int64)
-    words, used = np.zeros((count, 2 * BLOCK + 8), dtype=np.int64), np.ones(count, dtype=np.int64)
+    words, used = np.zeros((count, 2 * BLOCK + 8), dtype=np.int32), np.ones(count, dtype=np.int64)
 
     def put(lanes: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         unit = span[lanes] >> 16
@@ -126,7 +138,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         span[lanes] = width << shift
 
     for step, n in enumerate(_active(sizes)):
-        symbol = grid[step, :n]
+        symbol = grid[step, :n].astype(np.int64)
         model.predict(n)
         outcome = np.where(symbol == model.guess2, 0, np.where(symbol == model.guess1, 1, 2))
         start, end = np.where(outcome == 0, 0, model.edge2), np.where(outcome == 0, model.edge2, model.edge1)
@@ -141,9 +153,10 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     for shift in (32, 16, 0):
         words[np.arange(count), used] = low >> shift & 0xFFFF
         used += 1
-    for at in range(int(used.max(initial=1)) - 1, 0, -1):
+    words = words[:, : used.max()]
+    for at in range(words.shape[1] - 1, 0, -1):
         words[:, at - 1] += words[:, at] >> 16
-    words = (words & 0xFFFF).astype("<u2")
+    words = words.astype("<u2")  # which drops the carries
     out = []
     for i in range(count):
         block = ids[i * BLOCK : i * BLOCK + int(sizes[i])].astype("<u4")
@@ -153,19 +166,24 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
 
 def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     """The ids of blocks in a row; raises ``ValueError`` where a block is not whole."""
+    return np.concatenate([np.zeros(0, "<u4"), *[_decode_group(blocks[part]) for part in _groups(len(blocks))]])
+
+
+def _decode_group(blocks: list[bytes]) -> np.ndarray:
     heads = [HEADER.unpack_from(b) if len(b) >= HEADER.size else (b"", 0, 0) for b in blocks]
     if any(magic != b"TB" or not 0 < n <= BLOCK for magic, n, _ in heads):
         raise ValueError("not a token block")
     order = sorted(range(len(blocks)), key=lambda i: -heads[i][1])
     count, sizes = len(blocks), np.array([heads[i][1] for i in order], dtype=np.int64)
     bodies = [np.frombuffer(blocks[i], dtype="<u2", offset=HEADER.size) for i in order]
-    words = np.zeros((count, max(map(len, bodies), default=0) + 4), dtype=np.int64)
+    words = np.zeros((count, max(map(len, bodies)) + 4), dtype=np.uint16)
     for row, body in zip(words, bodies):
         row[: len(body)] = body
-    code = words[:, 0] << 32 | words[:, 1] << 16 | words[:, 2]
+    first = words[:, :3].astype(np.int64)
+    code = first[:, 0] << 32 | first[:, 1] << 16 | first[:, 2]
     used, span = np.full(count, 3, dtype=np.int64), np.full(count, 1 << 48, dtype=np.int64)
     model = _Model(count)
-    grid = np.zeros((BLOCK, count), dtype=np.uint32)
+    grid = np.zeros((BLOCK, count), dtype=np.uint16)
 
     def take(lanes: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         rest, width = code[lanes] - unit * start, unit * size
@@ -200,7 +218,7 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
         found[i] = grid[: sizes[lane], lane].astype("<u4")
         if zlib.crc32(found[i]) != heads[i][2]:
             raise ValueError("checksum of a token block does not match")
-    return np.concatenate(found) if found else np.zeros(0, "<u4")
+    return np.concatenate(found)
 
 
 def _write(tokenizer: str, end_id: int, spaced: bool):

@@ -12,7 +12,7 @@ CACHED_WORDS = 1_000_000
 CACHED_IDS = 8_000_000
 BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 class WordEncoder:

@@ -1,10 +1,12 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.llm import range_coder
 from daybook.llm.range_coder import decode_blocks, encode_blocks, read_token_files, write_token_files
 from odd_rows import ODD
 from test_packing import plain_ids
@@ -27,6 +29,27 @@ def test_predictable_ids_get_short():
     assert sum(map(len, encode_blocks(np.tile(np.arange(300, 400), 200)))) < 5_000
 
 
+def test_coding_takes_little_memory():
+    ids = np.minimum(RNG.zipf(1.3, 400_000), 49_407).astype(np.uint16)
+    tracemalloc.start()
+    try:
+        blocks = encode_blocks(ids)
+        written = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        decode_blocks(blocks)
+        read = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(written, read) < 32 * len(ids)
+
+
+def test_groups_of_blocks_read_as_one(monkeypatch):
+    ids = np.minimum(RNG.zipf(1.3, 30_000), 49_407).astype(np.uint16)
+    whole = encode_blocks(ids)
+    monkeypatch.setattr(range_coder, "LANES", 3)
+    assert encode_blocks(ids) == whole and np.array_equal(decode_blocks(whole), ids)
+
+
 def test_damage_is_noticed():
     block = encode_blocks(RNG.integers(0, 50_000, 900).astype(np.uint16))[0]
     for at in (0, 3, 8, 40, 600):
