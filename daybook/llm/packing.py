@@ -63,12 +63,10 @@ def _pack(tokenizer: str, end_id: int, spaced: bool):
         if "place" in docs.column_names:
             docs = docs.sort_by("place")
         ids, counts = [], []
-        texts = docs["text"].to_pylist()
-        for part in slices(texts):
-            flat, count = encode(texts[part])
-            ids.append(flat.astype("<u4"))
+        for part in slices(docs["text"]):
+            flat, count = encode(part)
+            ids.append(flat.astype("<u4", copy=False))
             counts.append(count)
-        del texts
         flat = np.concatenate(ids) if ids else np.zeros(0, "<u4")
         count = np.concatenate(counts) if counts else np.zeros(0, np.int64)
         begin = np.cumsum(count) - count

@@ -224,16 +224,15 @@ def _decode_group(blocks: list[bytes]) -> np.ndarray:
 def _write(tokenizer: str, end_id: int, spaced: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer, end_id, spaced).encode
-        doc_ids, ids, counts = [], [], []
-        for batch in batches:
-            doc_ids += batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
-            for part in slices(texts):
-                flat, count = encode(texts[part])
+        held = list(batches)
+        if sum(map(len, held)):
+            docs = pa.Table.from_batches(held)
+            ids, counts = [], []
+            for part in slices(docs.column(1)):
+                flat, count = encode(part)
                 ids.append(flat.astype(np.uint16))
                 counts += count.tolist()
-        if doc_ids:
-            row = {"part": TaskContext.get().partitionId(), "doc_ids": doc_ids, "sizes": counts, "blocks": encode_blocks(np.concatenate(ids))}
+            row = {"part": TaskContext.get().partitionId(), "doc_ids": docs.column(0).to_pylist(), "sizes": counts, "blocks": encode_blocks(np.concatenate(ids))}
             schema = pa.schema({"part": pa.int32(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "blocks": pa.list_(pa.binary())})
             yield pa.RecordBatch.from_pylist([row], schema)
 

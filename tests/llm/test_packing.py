@@ -26,6 +26,25 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
             assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(file, TEXTS)
 
 
+def test_a_word_is_encoded_once_whatever_mark_closes_it():
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode(self, text, **options):
+            self.seen += text.split() if isinstance(text, str) else [w for t in text for w in t.split()]
+            return self.tokenizer.encode(text, **options)
+
+    for file, spaced in FILES.items():
+        own = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file), 1, spaced)
+        own._tokenizer = Recorder(own._tokenizer)
+        texts = ["so zebras, lions; été. zebras? lions zebras", "so été, lions... zebras!"]
+        ids, counts = own.encode(texts)
+        assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(file, texts)
+        for word in ("zebras", "lions", "été"):
+            assert sum(word in seen for seen in own._tokenizer.seen) == 1
+
+
 def test_pieces_cover_every_document_and_fill_every_window(docs):
     rows = ODD + [(i, f"text number {i} " * (i % 90), "abc"[i % 3]) for i in range(90)]
     ids = plain_ids("byte_bpe_50k.json", [t for _, t, _ in rows])
