@@ -50,6 +50,11 @@ def test_groups_of_blocks_read_as_one(monkeypatch):
     assert encode_blocks(ids) == whole and np.array_equal(decode_blocks(whole), ids)
 
 
+def test_blocks_of_any_length_read_side_by_side():
+    parts = [np.minimum(RNG.zipf(1.3, n), 49_407).astype(np.uint16) for n in (5, 4096, 1, 900, 33, 4095, 32)]
+    assert np.array_equal(decode_blocks([encode_blocks(p)[0] for p in parts]), np.concatenate(parts))
+
+
 def test_damage_is_noticed():
     block = encode_blocks(RNG.integers(0, 50_000, 900).astype(np.uint16))[0]
     for at in (0, 3, 8, 40, 600):
